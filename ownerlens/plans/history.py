@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ownerlens import workspace
 from ownerlens.operators.reports import parse_filing_date
 from ownerlens.operators.scoring import score_owner_companies
+from ownerlens.plans import sqlparts as sql
 from ownerlens.plans.scoring import tables_key
 from ownerlens.schemas import KEYS
 from ownerlens.sources.tables import read_filing_tables
@@ -99,3 +100,25 @@ def score_trend(history: DataFrame) -> DataFrame:
 
 def quarter_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_trend(upsert_scores_history(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) of what the jobs above return.
+
+UPSERT_SCORES_HISTORY_SQL = sql.with_scores(
+    "SELECT quarter, person_name, owner_type, company_name, ticker, capacity_signal_score, "
+    "capacity_tier FROM scores",
+    by_quarter=True,
+)
+
+QUARTER_SCORE_TREND_SQL = sql.with_scores(
+    """SELECT a.person_name, a.owner_type, a.company_name, a.ticker,
+       a.capacity_signal_score AS earlier_score, b.capacity_signal_score AS later_score,
+       b.capacity_signal_score - a.capacity_signal_score AS change
+FROM scores a JOIN scores b
+  ON a.person_name = b.person_name AND a.owner_type = b.owner_type
+ AND a.company_name = b.company_name AND a.ticker = b.ticker
+WHERE b.quarter = (SELECT max(quarter) FROM scores)
+  AND a.quarter = (SELECT max(quarter) FROM scores WHERE quarter < (SELECT max(quarter) FROM scores))""",
+    by_quarter=True,
+)

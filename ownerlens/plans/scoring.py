@@ -24,6 +24,7 @@ from ownerlens.functions.numbers import lenient_number as lenient_number_of
 from ownerlens.functions.numbers import transaction_value as transaction_value_of
 from ownerlens.functions.text import display_name, display_ticker, missing
 from ownerlens.operators import joins
+from ownerlens.plans import sqlparts as sql
 from ownerlens.operators.ranking import percentile_ranks as rank_percentiles
 from ownerlens.operators.rollup import owner_company_rollup as rollup_of
 from ownerlens.operators.scoring import (
@@ -33,7 +34,7 @@ from ownerlens.operators.scoring import (
     top_records as top_records_of,
     write_scores_table,
 )
-from ownerlens.schemas import KEYS, PERCENTILES, ROLLUP_COLUMNS, SCORE_COLUMNS
+from ownerlens.schemas import KEYS, PERCENTILES, ROLLUP_COLUMNS, SCORE_COLUMNS, SCORES, nullable
 from ownerlens.sources.tables import read_filing_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,7 @@ def score_filings(
     """
     path = output or f"{workspace.job_dir(spark, 'scores')}/{tables_key(tables_dir)}"
     write_scores_table(scores(spark, tables_dir, rules), path)
-    written = spark.read.parquet(path)
+    written = spark.read.schema(nullable(SCORES)).parquet(path)
     if report:
         report_scores(written)
     return written
@@ -226,3 +227,105 @@ def role_score(spark: SparkSession, tables_dir: str, rules: ScoringRules = DEFAU
             opt("rptowner_relationship"), opt("rptowner_title"), opt("rptowner_txt"), rules
         ).alias("role_score"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) of what the jobs above return.
+
+KEYS_SQL = "person_name, owner_type, company_name, ticker"
+
+SCORE_FILINGS_SQL = sql.with_scores(f"SELECT {sql.SCORE_COLUMNS_SQL} FROM scores")
+
+JOIN_OWNER_FILINGS_SQL = """
+SELECT o.accession_number, o.rptownercik, o.rptownername, o.rptowner_relationship,
+       o.rptowner_title, o.rptowner_txt, s.issuername, s.issuertradingsymbol
+FROM reporting_owner o
+LEFT JOIN submission s ON o.accession_number IS NOT DISTINCT FROM s.accession_number
+"""
+
+JOIN_TRANSACTIONS_SQL = """
+SELECT o.accession_number, o.rptownername, s.issuername, s.issuertradingsymbol,
+       o.rptowner_relationship, t.nonderiv_trans_sk, t.trans_code, t.trans_shares,
+       t.trans_pricepershare
+FROM reporting_owner o
+LEFT JOIN submission s ON o.accession_number IS NOT DISTINCT FROM s.accession_number
+LEFT JOIN nonderiv_trans t ON o.accession_number IS NOT DISTINCT FROM t.accession_number
+"""
+
+OWNER_COMPANY_ROLLUP_SQL = sql.with_scores(
+    f"SELECT {KEYS_SQL}, total_reported_transaction_value, max_transaction_value, "
+    "open_market_transaction_value, grant_award_value, option_exercise_value, gift_value, "
+    "transaction_count, filing_count, role_score FROM rollup"
+)
+
+PERCENTILE_RANKS_SQL = sql.with_scores(
+    f"SELECT {KEYS_SQL}, reported_value_pct, open_market_value_pct, max_transaction_pct, "
+    "activity_pct, role_pct FROM ranked"
+)
+
+CAPACITY_SCORE_SQL = sql.with_scores(f"SELECT {KEYS_SQL}, capacity_signal_score FROM scores")
+CAPACITY_TIER_SQL = sql.with_scores(
+    f"SELECT {KEYS_SQL}, capacity_signal_score, capacity_tier FROM scores"
+)
+WHY_SURFACED_SQL = sql.with_scores(f"SELECT {KEYS_SQL}, why_surfaced FROM scores")
+ENTITY_ADJUSTMENT_SQL = sql.with_scores(f"SELECT {KEYS_SQL}, owner_type_adjustment FROM scores")
+
+RANK_RECORDS_SQL = sql.with_scores(
+    f"SELECT {KEYS_SQL}, capacity_signal_score, row_number() OVER "
+    "(ORDER BY capacity_signal_score DESC, person_name, company_name, ticker) AS position "
+    "FROM scores"
+)
+
+TOP_RECORDS_SQL = sql.with_scores(
+    f"SELECT * FROM (SELECT {sql.SCORE_COLUMNS_SQL}, row_number() OVER "
+    "(ORDER BY capacity_signal_score DESC, person_name, company_name, ticker) AS position "
+    "FROM scores) WHERE position <= 20"
+)
+
+OWNER_TYPE_DISTRIBUTION_SQL = sql.with_scores(
+    "SELECT owner_type, count(*) AS count FROM scores GROUP BY owner_type"
+)
+TIER_DISTRIBUTION_SQL = sql.with_scores(
+    "SELECT capacity_tier, count(*) AS count FROM scores GROUP BY capacity_tier"
+)
+
+LENIENT_NUMBER_SQL = (
+    f"SELECT nonderiv_trans_sk, {sql.number('trans_shares')} AS trans_shares_num, "
+    f"{sql.number('trans_pricepershare')} AS trans_price_num FROM nonderiv_trans"
+)
+TRANSACTION_VALUE_SQL = (
+    f"SELECT nonderiv_trans_sk, {sql.value('trans_shares', 'trans_pricepershare')} "
+    "AS transaction_value FROM nonderiv_trans"
+)
+_V = sql.value("trans_shares", "trans_pricepershare")
+VALUE_BUCKETS_SQL = (
+    f"SELECT nonderiv_trans_sk, {sql.bucket('trans_code', _V, sql.OPEN_MARKET)} AS open_market_value, "
+    f"{sql.bucket('trans_code', _V, sql.GRANT)} AS grant_award_value, "
+    f"{sql.bucket('trans_code', _V, sql.OPTION)} AS option_exercise_value, "
+    f"{sql.bucket('trans_code', _V, sql.GIFT)} AS gift_value FROM nonderiv_trans"
+)
+TRANSACTION_TYPE_SQL = (
+    f"SELECT nonderiv_trans_sk, trans_code, {sql.transaction_type('trans_code')} AS transaction_type "
+    "FROM nonderiv_trans"
+)
+TITLE_CASE_NAMES_SQL = f"""
+SELECT DISTINCT source, raw_name, {sql.display_name('raw_name')} AS title_name FROM (
+  SELECT 'owner' AS source, CASE WHEN {sql.missing('rptownername')} THEN NULL ELSE rptownername END AS raw_name
+  FROM reporting_owner
+  UNION ALL
+  SELECT 'issuer', CASE WHEN {sql.missing('issuername')} THEN NULL ELSE issuername END FROM submission
+)
+"""
+UPPER_TICKER_SQL = (
+    "SELECT accession_number, issuertradingsymbol, "
+    f"{sql.display_ticker('issuertradingsymbol')} AS ticker FROM submission"
+)
+OWNER_TYPE_SQL = f"""
+SELECT person_name, {sql.owner_type('person_name')} AS owner_type
+FROM (SELECT DISTINCT {sql.display_name('rptownername')} AS person_name FROM reporting_owner)
+"""
+ROLE_SCORE_SQL = (
+    "SELECT accession_number, rptownercik, "
+    f"{sql.role_score('rptowner_relationship', 'rptowner_title', 'rptowner_txt')} AS role_score "
+    "FROM reporting_owner"
+)

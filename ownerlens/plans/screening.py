@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ownerlens import workspace
 from ownerlens.operators import screening as ops
 from ownerlens.operators.scoring import best_first
+from ownerlens.plans import sqlparts as sql
 from ownerlens.plans.scoring import score_filings, scores, tables_key
 from ownerlens.schemas import DISPLAY_COLUMNS, SCORE_COLUMNS
 from ownerlens.sources import csv_io
@@ -112,3 +113,70 @@ def screening_session(
     return ops.with_metrics(best_first(kept)).select(
         *DISPLAY_COLUMNS, "records", "unique_owners", "unique_companies", "top_score"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB) of what the jobs above return.
+
+_SCORES = sql.SCORE_COLUMNS_SQL
+_TOP_TIERS_SQL = ", ".join(sql.lit(t) for t in TOP_TIERS)
+
+SCREEN_FILTER_SQL = sql.with_scores(
+    f"SELECT {_SCORES} FROM scores WHERE owner_type IN ('Entity') "
+    f"AND capacity_tier IN ({_TOP_TIERS_SQL}) AND capacity_signal_score >= 75.0"
+)
+DEFAULT_SCREEN_SQL = sql.with_scores(f"SELECT {_SCORES} FROM default_screen", sql.DEFAULT_SCREEN_CTE)
+TEXT_SEARCH_SQL = sql.with_scores(
+    f"SELECT {_SCORES} FROM scores WHERE regexp_matches(person_name, '(?i)mc') "
+    "AND regexp_matches(company_name, '(?i)hold')"
+)
+DISPLAY_PROJECTION_SQL = sql.with_scores(
+    f"SELECT {sql.DISPLAY_COLUMNS_SQL} FROM default_screen", sql.DEFAULT_SCREEN_CTE
+)
+PROFILE_LABELS_SQL = sql.with_scores(
+    "SELECT person_name, owner_type, company_name, ticker, "
+    "person_name || ' — ' || company_name AS label FROM default_screen",
+    sql.DEFAULT_SCREEN_CTE,
+)
+PROFILE_LOOKUP_SQL = sql.with_scores(
+    "SELECT label, ticker, capacity_signal_score, capacity_tier, why_surfaced FROM ("
+    "SELECT *, person_name || ' — ' || company_name AS label, row_number() OVER ("
+    "PARTITION BY person_name || ' — ' || company_name "
+    "ORDER BY capacity_signal_score DESC, ticker) AS rn FROM default_screen) WHERE rn = 1",
+    sql.DEFAULT_SCREEN_CTE,
+)
+PROFILE_DETAILS_SQL = sql.with_scores(
+    "SELECT person_name, owner_type, company_name, ticker, capacity_signal_score, capacity_tier, "
+    "role_score, why_surfaced, filing_count, "
+    + ", ".join(
+        f"'$' || format('{{:,.0f}}', {c}) AS {c}"
+        for c in (
+            "total_reported_transaction_value", "max_transaction_value",
+            "open_market_transaction_value", "grant_award_value", "option_exercise_value",
+            "gift_value",
+        )
+    )
+    + " FROM default_screen",
+    sql.DEFAULT_SCREEN_CTE,
+)
+FACET_VALUES_SQL = sql.with_scores(
+    "SELECT DISTINCT 'owner_type' AS facet, owner_type AS value FROM scores WHERE owner_type IS NOT NULL "
+    "UNION SELECT DISTINCT 'capacity_tier', capacity_tier FROM scores WHERE capacity_tier IS NOT NULL"
+)
+SCREEN_METRICS_SQL = sql.with_scores(
+    "SELECT count(*)::BIGINT AS records, count(DISTINCT person_name)::BIGINT AS unique_owners, "
+    "count(DISTINCT company_name)::BIGINT AS unique_companies, max(capacity_signal_score) AS top_score "
+    "FROM default_screen",
+    sql.DEFAULT_SCREEN_CTE,
+)
+EXPORT_FILTERED_CSV_SQL = DEFAULT_SCREEN_SQL
+WRITE_SCORES_CSV_SQL = sql.with_scores(f"SELECT {_SCORES} FROM scores")
+SCAN_SCORES_CSV_SQL = WRITE_SCORES_CSV_SQL
+SCREENING_SESSION_SQL = sql.with_scores(
+    f"SELECT {sql.DISPLAY_COLUMNS_SQL}, count(*) OVER ()::BIGINT AS records, "
+    "(SELECT count(DISTINCT person_name) FROM kept)::BIGINT AS unique_owners, "
+    "(SELECT count(DISTINCT company_name) FROM kept)::BIGINT AS unique_companies, "
+    "max(capacity_signal_score) OVER () AS top_score FROM kept",
+    sql.DEFAULT_SCREEN_CTE,
+    "kept AS (SELECT * FROM default_screen WHERE regexp_matches(person_name, '(?i)mc'))",
+)

@@ -34,6 +34,7 @@ from ownerlens import workspace
 from ownerlens.functions.numbers import exact, transaction_value
 from ownerlens.operators.reports import parse_filing_date
 from ownerlens.operators.scoring import score_owner_companies, write_scores_table
+from ownerlens.plans import sqlparts as sql
 from ownerlens.plans.scoring import tables_key
 from ownerlens.schemas import SCORES, TABLE_SCHEMAS, nullable
 
@@ -250,3 +251,36 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     refresher = ScoresRefresher(spark, root)
     _run(tagged_stream(spark, tables_dir), "append", refresher, f"{root}/checkpoint")
     return refresher.latest()
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB): the batch results the streams converge to.
+
+STREAM_FILING_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', accepted_at) AS DATE) AS accepted_date, document_type,
+       count(*)::BIGINT AS filings
+FROM submission GROUP BY 1, 2
+"""
+
+STREAM_FILING_VALUES_SQL = f"""
+SELECT accession_number, count(*)::BIGINT AS transactions,
+       {sql.exact_sum('v')} AS total_value, max(v) AS max_value
+FROM (SELECT accession_number, {sql.value('trans_shares', 'trans_pricepershare')} AS v FROM nonderiv_trans)
+GROUP BY accession_number
+"""
+
+STREAM_LATE_ACCEPTANCES_SQL = """
+SELECT accession_number, any_value(filing_date) AS filing_date, any_value(accepted_at) AS accepted_at,
+       any_value(days_late)::BIGINT AS days_late
+FROM (
+  SELECT accession_number, filing_date, accepted_at,
+         date_diff('day', try_strptime(filing_date, '%d-%b-%Y')::DATE,
+                   CAST(timezone('UTC', accepted_at) AS DATE)) AS days_late
+  FROM submission
+  WHERE regexp_matches(filing_date, '^[0-9]{2}-(JAN|FEB|MAR|APR|MAY|JUN|JUL|AUG|SEP|OCT|NOV|DEC)-[0-9]{4}$')
+)
+WHERE days_late > 0
+GROUP BY accession_number
+"""
+
+STREAM_SCORES_REFRESH_SQL = sql.with_scores(f"SELECT {sql.SCORE_COLUMNS_SQL} FROM scores")
