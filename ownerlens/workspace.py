@@ -15,46 +15,50 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Private folders chosen for local sessions without a configured one, by
+# application id.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+# Version of the folder layout; bump when stored tables change shape.
+LAYOUT = "v1"
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
     try:
-        return spark.sparkContext.getCheckpointDir()
+        # A folder set with SparkContext.setCheckpointDir.
+        set_on_context = spark.sparkContext.getCheckpointDir()
     except Exception:
-        return None
+        set_on_context = None
+    return set_on_context or _LOCAL_FOLDERS.get(spark.sparkContext.applicationId)
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode an unset setting is filled with a new private folder and set
-    on the context, so ``DataFrame.checkpoint`` works too.  On a cluster an
-    unset setting is an error: a machine-local folder would lose data when an
+    A local-mode session with nothing configured gets a new private folder
+    (also set as the context's checkpoint folder).  On a cluster an unset
+    setting is an error: a machine-local folder would lose data when an
     executor is lost.
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
-        try:
-            if not spark.sparkContext.getCheckpointDir():
-                spark.sparkContext.setCheckpointDir(configured)
-        except Exception:
-            pass
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors"
         )
     folder = tempfile.mkdtemp(prefix="ownerlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
+    _LOCAL_FOLDERS[spark.sparkContext.applicationId] = folder
     return folder
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run."""
-    return f"{shared_dir(spark)}/ownerlens/{purpose}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/ownerlens/{LAYOUT}/runs/{purpose}/{uuid.uuid4().hex}"
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
@@ -63,4 +67,4 @@ def job_dir(spark: SparkSession, name: str) -> str:
     Restartable jobs (ingest ledgers, streaming checkpoints) keep their
     progress here so a rerun resumes instead of starting over.
     """
-    return f"{shared_dir(spark)}/ownerlens/{name}"
+    return f"{shared_dir(spark)}/ownerlens/{LAYOUT}/{name}"
