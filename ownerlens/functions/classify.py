@@ -35,8 +35,22 @@ def _col(c: Column | str) -> Column:
 
 
 def literal_alternation(keywords: tuple[str, ...]) -> str:
-    """A regular expression matching any of the literal substrings."""
-    return "|".join(r"\Q" + k + r"\E" for k in keywords)
+    """A regular expression matching any of the literal substrings.
+
+    Keywords are grouped by their first character, so at most text positions
+    the matcher rejects every group after one comparison.
+    """
+    groups: dict[str, list[str]] = {}
+    for k in keywords:
+        groups.setdefault(k[0], []).append(k[1:])
+    parts = []
+    for first, rests in groups.items():
+        head = r"\Q" + first + r"\E"
+        if any(r == "" for r in rests):
+            parts.append(head)
+        else:
+            parts.append(head + "(?:" + "|".join(r"\Q" + r + r"\E" for r in rests) + ")")
+    return "|".join(parts)
 
 
 def contains_any(text: Column, keywords: tuple[str, ...]) -> Column:

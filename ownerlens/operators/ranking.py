@@ -5,89 +5,134 @@ it (itself included) out of ``N`` gets ``(L + (T + 1) / 2) / N * 100``.  This
 is neither ``percent_rank`` nor ``cume_dist``, and a plain
 ``Window.orderBy(measure)`` would pull the whole population into one task.
 
-Instead, per measure:
+Instead, per measure, in one plan with no driver round-trip:
 
 1. Count rows per distinct value (``T``).  Partial aggregation collapses large
    ties, such as the many rows at zero, before the shuffle.
-2. If the number of distinct values is small (estimated with
-   ``approx_count_distinct`` and checked against ``small_limit``), take the
-   running count over the distinct values in one small window and broadcast
-   the value -> percentile lookup.
-3. Otherwise place the distinct values in ordered buckets cut at approximate
-   quantiles of the measure, take per-bucket running counts in parallel, add
-   each bucket's starting offset (a window over at most a few thousand bucket
-   totals, broadcast back), and join the lookup back with a shuffle join on
-   the value; adaptive execution splits the hot zero value if it is skewed.
-
-The cut points only affect balance, never the result.  Everything the driver
-sees is one row of statistics: the row count, distinct-count estimates and the
-cut points, all of bounded size.
+2. Put each distinct value in an ordered bucket with a fixed monotone
+   function, ``floor(C * sign(v) * log1p(|v|))`` with 256 buckets per doubling.
+   ``log1p`` is semi-monotonic in Java, so the bucket order never contradicts
+   the value order, and any double falls in one of at most about 524,000
+   buckets: the per-bucket totals table has a proven size bound.
+3. Running totals over the bucket totals (one small window, broadcast back)
+   give each bucket's starting offset and ``N``.
+4. Running counts within each bucket, computed in parallel per bucket, give
+   ``L`` for each distinct value.
+5. The value -> percentile lookup joins back on the value.  Its size grows
+   with the number of distinct values, so no broadcast is forced: adaptive
+   execution broadcasts it when its measured size allows, and otherwise
+   shuffles and splits a hot value (such as zero) if it is skewed.
+
+Buckets only affect balance, never the result.  With ``by`` columns, every
+group is ranked as its own population.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ownerlens.schemas import RANKED_MEASURES
+from ownerlens.schemas import RANKED_MEASURES, SMALL_DOMAIN_MEASURES
 
-# Distinct values up to which a measure's lookup is ranked in one window and
-# broadcast: about 16 bytes a value, so a few megabytes at most.
-SMALL_LIMIT = 200_000
-# Distinct values per bucket aimed at on the large path, and a cap on buckets.
-VALUES_PER_BUCKET = 250_000
-MAX_BUCKETS = 1024
-# Relative standard deviation of the distinct-count estimate and the safety
-# factor applied to it before comparing with the limit.
-RSD = 0.02
-MARGIN = 1.25
+BUCKETS_PER_DOUBLING = 256
+_SCALE = BUCKETS_PER_DOUBLING / math.log(2.0)
+# |log1p(v)| of any finite double is below 710.
+_LOG_CLAMP = 710.0
 
 
-@dataclass(frozen=True)
-class MeasureStats:
-    rows: int
-    distinct_estimate: int
-    cuts: tuple[float, ...]
+def value_bucket(value: Column) -> Column:
+    """A bucket number that never decreases as the value grows."""
+    x = value.cast("double")
+    signed = F.when(x < F.lit(0.0), -F.log1p(-x)).otherwise(F.log1p(x))
+    clamped = F.least(F.greatest(signed, F.lit(-_LOG_CLAMP)), F.lit(_LOG_CLAMP))
+    return F.floor(clamped * F.lit(_SCALE)).cast("long")
 
 
-def _distinct_key(m: str, by: tuple[str, ...]) -> Column:
-    return F.struct(*by, m) if by else F.col(m)
+def _pct(below: Column, ties: Column, n: Column) -> Column:
+    avg_rank = below.cast("double") + (ties.cast("double") + F.lit(1.0)) / F.lit(2.0)
+    return avg_rank / n.cast("double") * F.lit(100.0)
+
+
+def value_percentiles(df: DataFrame, measure: str, out: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Lookup (by..., measure value) -> percentile over ``df``."""
+    counts = (
+        df.groupBy(*by, measure)
+        .agg(F.count(F.lit(1)).alias("__t"))
+        .withColumn("__b", value_bucket(F.col(measure)))
+    )
+    totals = counts.groupBy(*by, "__b").agg(F.sum("__t").alias("__bt"))
+    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by,
+        "__b",
+        F.coalesce(F.sum("__bt").over(before), F.lit(0)).alias("__off"),
+        F.sum("__bt").over(Window.partitionBy(*by)).alias("__n"),
+    )
+    within = Window.partitionBy(*by, "__b").orderBy(measure).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # Offsets hold one row per (group, bucket): bounded by the bucket range.
+    return counts.join(F.broadcast(offsets), [*by, "__b"]).select(
+        *by,
+        measure,
+        _pct(
+            F.col("__off") + F.coalesce(F.sum("__t").over(within), F.lit(0)),
+            F.col("__t"),
+            F.col("__n"),
+        ).alias(out),
+    )
+
+
+def small_domain_percentiles(
+    df: DataFrame, measure: str, out: str, by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Lookup for a measure with provably few distinct values: one window over
+    the distinct values (per group), small enough to broadcast."""
+    counts = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("__t"))
+    before = Window.partitionBy(*by).orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        *by,
+        measure,
+        _pct(
+            F.coalesce(F.sum("__t").over(before), F.lit(0)),
+            F.col("__t"),
+            F.sum("__t").over(Window.partitionBy(*by)),
+        ).alias(out),
+    )
 
 
-def _stats(
+def percentile_ranks(
     df: DataFrame,
-    measures: list[str],
-    max_buckets: int,
-    small_limit: int,
+    measures: tuple[tuple[str, str], ...] = RANKED_MEASURES,
     by: tuple[str, ...] = (),
-) -> dict[str, MeasureStats]:
-    """Row count and distinct estimates in one pass; quantile cut points in a
-    second pass only for the measures too large for the small path."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [
-        F.approx_count_distinct(_distinct_key(m, by), RSD).alias(f"__nd{i}")
-        for i, m in enumerate(measures)
-    ]
-    row = df.agg(*aggs).first()
-    rows = int(row["__rows"])
-    distinct = {m: int(row[f"__nd{i}"] or 0) for i, m in enumerate(measures)}
-    large = [m for m in measures if distinct[m] * MARGIN > small_limit]
-    cuts: dict[str, tuple[float, ...]] = {m: () for m in measures}
-    if large and rows:
-        probs = [i / max_buckets for i in range(1, max_buckets)]
-        accuracy = max(10_000, 4 * max_buckets)
-        qrow = df.agg(
-            *[
-                F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(f"__q{i}")
-                for i, m in enumerate(large)
-            ]
-        ).first()
-        for i, m in enumerate(large):
-            cuts[m] = tuple(sorted(set(qrow[f"__q{i}"] or [])))
-    return {m: MeasureStats(rows, distinct[m], cuts[m]) for m in measures}
+    small_domain: tuple[str, ...] = SMALL_DOMAIN_MEASURES,
+) -> DataFrame:
+    """``df`` with one percentile column per (output, measure) pair, ranked
+    over all rows, or within each group of the ``by`` columns.  Empty input
+    gives empty output.
+
+    Measures named in ``small_domain`` have a proven bound on their distinct
+    values and take the single-window path with a broadcast lookup.
+    """
+    by = tuple(by)
+    result = df
+    for out, measure in measures:
+        if measure in small_domain:
+            lookup = F.broadcast(small_domain_percentiles(df, measure, out, by))
+        else:
+            lookup = value_percentiles(df, measure, out, by)
+        lookup = lookup.withColumnRenamed(measure, f"__v_{out}")
+        for b in by:
+            lookup = lookup.withColumnRenamed(b, f"__{b}_{out}")
+        cond = result[measure] == lookup[f"__v_{out}"]
+        for b in by:
+            cond = cond & (result[b] == lookup[f"__{b}_{out}"])
+        result = result.join(lookup, cond, "inner").drop(
+            f"__v_{out}", *[f"__{b}_{out}" for b in by]
+        )
+    return result
 
 
 def count_cuts(df: DataFrame, value: Column, cuts: tuple[float, ...], out: str, strict: bool = False) -> DataFrame:
@@ -127,102 +172,6 @@ def count_cuts(df: DataFrame, value: Column, cuts: tuple[float, ...], out: str,
     ).drop(tmp_in, tmp_bucket)
 
 
-def _pct(below: Column, ties: Column, n: Column) -> Column:
-    avg_rank = below.cast("double") + (ties.cast("double") + F.lit(1.0)) / F.lit(2.0)
-    return avg_rank / n.cast("double") * F.lit(100.0)
-
-
-def value_percentiles(
-    df: DataFrame,
-    measure: str,
-    out: str,
-    stats: MeasureStats,
-    small_limit: int = SMALL_LIMIT,
-    by: tuple[str, ...] = (),
-) -> tuple[DataFrame, bool]:
-    """Lookup ((by..., measure value) -> percentile) and whether it is small
-    enough to broadcast."""
-    counts = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("__t"))
-    if by:
-        sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-        counts = counts.join(sizes, list(by))
-        n = F.col("__n")
-    else:
-        n = F.lit(stats.rows)
-    if stats.distinct_estimate * MARGIN <= small_limit:
-        w = Window.partitionBy(*by).orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
-        below = F.coalesce(F.sum("__t").over(w), F.lit(0))
-        lookup = counts.select(*by, measure, _pct(below, F.col("__t"), n).alias(out))
-        return lookup, True
-
-    cuts = stats.cuts
-    wanted = max(1, math.ceil(stats.distinct_estimate / VALUES_PER_BUCKET))
-    if len(cuts) > wanted:
-        step = len(cuts) / wanted
-        cuts = tuple(sorted({cuts[int(i * step)] for i in range(wanted)}))
-    bucketed = count_cuts(counts, F.col(measure), tuple(sorted(set(cuts))), "__b")
-    totals = bucketed.groupBy(*by, "__b").agg(F.sum("__t").alias("__bt"))
-    offsets = totals.select(
-        *by,
-        "__b",
-        F.coalesce(
-            F.sum("__bt").over(
-                Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__off"),
-    )
-    within = Window.partitionBy(*by, "__b").orderBy(measure).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    # Offsets hold one row per (group, bucket): at most a few thousand.
-    ranked = bucketed.join(F.broadcast(offsets), [*by, "__b"]).select(
-        *by,
-        measure,
-        _pct(
-            F.col("__off") + F.coalesce(F.sum("__t").over(within), F.lit(0)),
-            F.col("__t"),
-            n,
-        ).alias(out),
-    )
-    return ranked, False
-
-
-def percentile_ranks(
-    df: DataFrame,
-    measures: tuple[tuple[str, str], ...] = RANKED_MEASURES,
-    small_limit: int = SMALL_LIMIT,
-    max_buckets: int = MAX_BUCKETS,
-    by: tuple[str, ...] = (),
-) -> DataFrame:
-    """``df`` with one percentile column per (output, measure) pair, ranked
-    over all rows, or within each group of the ``by`` columns.
-
-    ``df`` is read several times, so pass a materialised table.  Empty input
-    gives empty output.
-    """
-    by = tuple(by)
-    names = [m for _, m in measures]
-    stats = _stats(df, names, max_buckets, small_limit, by)
-    result = df
-    for out, measure in measures:
-        if stats[measure].rows == 0:
-            result = result.withColumn(out, F.lit(None).cast("double"))
-            continue
-        lookup, small = value_percentiles(df, measure, out, stats[measure], small_limit, by)
-        lookup = lookup.withColumnRenamed(measure, f"__v_{out}")
-        for b in by:
-            lookup = lookup.withColumnRenamed(b, f"__{b}_{out}")
-        side = F.broadcast(lookup) if small else lookup
-        cond = result[measure] == side[f"__v_{out}"]
-        for b in by:
-            cond = cond & (result[b] == side[f"__{b}_{out}"])
-        result = result.join(side, cond, "inner").drop(
-            f"__v_{out}", *[f"__{b}_{out}" for b in by]
-        )
-    return result
-
-
 def approx_percentile_ranks(
     df: DataFrame,
     measures: tuple[tuple[str, str], ...] = RANKED_MEASURES,

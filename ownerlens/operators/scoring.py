@@ -74,6 +74,8 @@ def score_owner_companies(
     With ``by`` (submission columns such as a quarter), each group is scored
     as its own population in the same pass.
     """
+    # Every ranking branch reads the rollup, each needing different columns,
+    # so Spark could not share one computation of it: write it once.
     rollup = materialize(
         owner_company_rollup(submission, owners, trans, rules, extra_keys=tuple(by)), "rollup"
     )

@@ -97,6 +97,12 @@ RANKED_MEASURES = (
     ("role_pct", "role_score"),
 )
 
+# Ranked measures with a proven bound on their distinct values.  role_score
+# is an integer from 0 to 40.  filing_count: distinct positive counts c_1 <
+# ... < c_d need c_1 + ... + c_d >= d(d+1)/2 owner-filing pairs, so there are
+# at most sqrt(2 * pairs) of them (about 1.4 million for 10^12 pairs).
+SMALL_DOMAIN_MEASURES = ("filing_count", "role_score")
+
 SCORES = T.StructType(
     [T.StructField(k, T.StringType(), False) for k in KEYS]
     + [T.StructField(n, t, False) for n, t in ROLLUP_MEASURES]

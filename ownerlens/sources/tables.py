@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ownerlens.schemas import (
     FILING_ARCHIVES,
@@ -29,13 +30,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def check_columns(df: DataFrame, name: str, required: tuple[str, ...]) -> None:
-    present = {f.name.lower() for f in df.schema.fields}
+def check_columns(df, name: str, required: tuple[str, ...]) -> None:
+    """Raise when a required column is absent from ``df`` (or a schema)."""
+    schema = df if isinstance(df, T.StructType) else df.schema
+    present = {f.name.lower() for f in schema.fields}
     absent = [c for c in required if c.lower() not in present]
     if absent:
         raise MissingColumnError(f"table {name!r} lacks required column(s): {', '.join(absent)}")
 
 
+# Stored schemas already read in this application, by path.  Reading a
+# Parquet schema runs a small Spark job; jobs that read the same tables again
+# reuse it and read with the schema given.
+_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One filing table with its declared column types, after checking columns.
 
@@ -43,18 +59,36 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     must be present.
     """
     path = table_path(tables_dir, name)
-    stored = spark.read.parquet(path)
-    check_columns(stored, name, REQUIRED_COLUMNS.get(name, ()))
-    stored_names = {f.name for f in stored.schema.fields}
-    return stored.select(
-        *[
-            F.col(f.name).cast(f.dataType).alias(f.name)
-            for f in TABLE_SCHEMAS[name].fields
-            if f.name in stored_names
-        ]
+    schema = stored_schema(spark, path)
+    check_columns(schema, name, REQUIRED_COLUMNS.get(name, ()))
+    stored = spark.read.schema(schema).parquet(path)
+    stored_names = {f.name for f in schema.fields}
+    return spread(
+        stored.select(
+            *[
+                F.col(f.name).cast(f.dataType).alias(f.name)
+                for f in TABLE_SCHEMAS[name].fields
+                if f.name in stored_names
+            ]
+        )
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that is read in fewer splits than the cluster has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    which then does all of the per-row parsing and classification alone.  A
+    round-robin repartition to the default parallelism costs one small
+    shuffle and uses every core.  Tables read in enough splits already (any
+    large input) are returned unchanged, so big scans never shuffle here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class FilingTables:
     """The three raw filing tables."""

@@ -34,7 +34,7 @@ def test_scans_read_only_needed_columns(spark, sf_small):
 
 def test_large_path_partitions_the_ranking(spark):
     df = spark.range(2000).selectExpr("id", "cast(id % 97 as double) as v").cache()
-    ranked = percentile_ranks(df, (("p", "v"),), small_limit=0, max_buckets=8)
+    ranked = percentile_ranks(df, (("p", "v"),))
     ranked.collect()
     text = plan_text(ranked)
     # Only the tiny per-bucket offsets table may be gathered into one partition.

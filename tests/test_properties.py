@@ -32,14 +32,13 @@ def brute_force_pct(values):
     return out
 
 
-@pytest.mark.parametrize("small_limit", [10**9, 0])
-def test_percentiles_match_brute_force_on_both_paths(spark, small_limit):
+def test_percentiles_match_brute_force(spark):
     rng = random.Random(7)
     # A big tie at zero, a few repeated values, negatives and one huge value.
     values = [0.0] * 40 + [rng.choice([1.5, 2.5, -3.0, 7.0]) for _ in range(30)]
     values += [rng.uniform(-1e6, 1e6) for _ in range(60)] + [1e15]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v double")
-    ranked = percentile_ranks(df, (("p", "v"),), small_limit=small_limit, max_buckets=16)
+    ranked = percentile_ranks(df, (("p", "v"),))
     got = dict((r.id, r.p) for r in ranked.collect())
     expected = brute_force_pct(values)
     for i, e in enumerate(expected):
@@ -59,9 +58,27 @@ def test_percentile_examples(spark):
 def test_grouped_percentiles_match_per_group(spark):
     data = [("a", 1.0), ("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", 1.0)]
     df = spark.createDataFrame(data, "g string, v double")
-    for limit in (10**9, 0):
-        got = sorted((r.g, r.v, r.p) for r in percentile_ranks(df, (("p", "v"),), small_limit=limit, by=("g",)).collect())
-        assert got == [("a", 1.0, 50.0), ("a", 1.0, 50.0), ("a", 3.0, 100.0), ("b", 1.0, 50.0), ("b", 5.0, 100.0)]
+    got = sorted((r.g, r.v, r.p) for r in percentile_ranks(df, (("p", "v"),), by=("g",)).collect())
+    assert got == [("a", 1.0, 50.0), ("a", 1.0, 50.0), ("a", 3.0, 100.0), ("b", 1.0, 50.0), ("b", 5.0, 100.0)]
+
+
+def test_bucket_never_decreases(spark):
+    """The bucket function respects value order, including near powers of two,
+    signed zeros, tiny and huge values."""
+    import random
+
+    rng = random.Random(3)
+    values = [0.0, -0.0, 1e-300, -1e-300, 5e-324, 1.7e308, -1.7e308]
+    for k in range(-60, 80):
+        base = 2.0 ** k
+        values += [base, base * (1 - 1e-16), base * (1 + 2e-16), -base, math.nextafter(base, 0)]
+    values += [rng.uniform(-1e12, 1e12) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    from ownerlens.operators.ranking import value_bucket
+
+    got = sorted((r.v, r.b) for r in df.select("v", value_bucket(F.col("v")).alias("b")).collect())
+    buckets = [b for _, b in got]
+    assert buckets == sorted(buckets)
 
 
 def test_empty_population_gives_no_rows(spark):
