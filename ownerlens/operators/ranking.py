@@ -42,64 +42,96 @@ _SCALE = BUCKETS_PER_DOUBLING / math.log(2.0)
 _LOG_CLAMP = 710.0
 
 
+def bucket_sql(value: str) -> str:
+    """SQL for a bucket number that never decreases as the value grows."""
+    x = f"CAST({value} AS DOUBLE)"
+    signed = f"CASE WHEN {x} < 0.0D THEN -log1p(-{x}) ELSE log1p({x}) END"
+    clamped = f"least(greatest({signed}, {-_LOG_CLAMP!r}D), {_LOG_CLAMP!r}D)"
+    return f"CAST(floor({clamped} * {_SCALE!r}D) AS BIGINT)"
+
+
 def value_bucket(value: Column) -> Column:
-    """A bucket number that never decreases as the value grows."""
+    """The bucket number of a value column, as a Column (same as ``bucket_sql``)."""
     x = value.cast("double")
     signed = F.when(x < F.lit(0.0), -F.log1p(-x)).otherwise(F.log1p(x))
     clamped = F.least(F.greatest(signed, F.lit(-_LOG_CLAMP)), F.lit(_LOG_CLAMP))
     return F.floor(clamped * F.lit(_SCALE)).cast("long")
 
 
-def _pct(below: Column, ties: Column, n: Column) -> Column:
-    avg_rank = below.cast("double") + (ties.cast("double") + F.lit(1.0)) / F.lit(2.0)
-    return avg_rank / n.cast("double") * F.lit(100.0)
+def _pct_sql(below: str, ties: str, n: str) -> str:
+    """(below + (ties + 1) / 2) / n * 100 in doubles, in this order."""
+    return (
+        f"((CAST({below} AS DOUBLE) + (CAST({ties} AS DOUBLE) + 1.0D) / 2.0D)"
+        f" / CAST({n} AS DOUBLE) * 100.0D)"
+    )
 
 
-def value_percentiles(df: DataFrame, measure: str, out: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """Lookup (by..., measure value) -> percentile over ``df``."""
-    counts = (
-        df.groupBy(*by, measure)
-        .agg(F.count(F.lit(1)).alias("__t"))
-        .withColumn("__b", value_bucket(F.col(measure)))
-    )
-    totals = counts.groupBy(*by, "__b").agg(F.sum("__t").alias("__bt"))
-    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by,
-        "__b",
-        F.coalesce(F.sum("__bt").over(before), F.lit(0)).alias("__off"),
-        F.sum("__bt").over(Window.partitionBy(*by)).alias("__n"),
-    )
-    within = Window.partitionBy(*by, "__b").orderBy(measure).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    # Offsets hold one row per (group, bucket): bounded by the bucket range.
-    return counts.join(F.broadcast(offsets), [*by, "__b"]).select(
-        *by,
-        measure,
-        _pct(
-            F.col("__off") + F.coalesce(F.sum("__t").over(within), F.lit(0)),
-            F.col("__t"),
-            F.col("__n"),
-        ).alias(out),
-    )
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
-def small_domain_percentiles(
-    df: DataFrame, measure: str, out: str, by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Lookup for a measure with provably few distinct values: one window over
-    the distinct values (per group), small enough to broadcast."""
-    counts = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("__t"))
-    before = Window.partitionBy(*by).orderBy(measure).rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        *by,
-        measure,
-        _pct(
-            F.coalesce(F.sum("__t").over(before), F.lit(0)),
-            F.col("__t"),
-            F.sum("__t").over(Window.partitionBy(*by)),
-        ).alias(out),
+def ranking_sql(
+    columns: list[str],
+    measures: tuple[tuple[str, str], ...],
+    by: tuple[str, ...],
+    small_domain: tuple[str, ...],
+) -> str:
+    """One statement adding a percentile column per measure to ``{rollup}``."""
+    part = ", ".join(_q(b) for b in by)
+    part_by = f"PARTITION BY {part} " if by else ""
+    by_cols = "".join(f"{_q(b)}, " for b in by)
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ctes = ["base AS (SELECT * FROM {rollup})"]
+    joins, outs = [], []
+    for i, (out, m) in enumerate(measures):
+        counts = (
+            f"c{i} AS (SELECT {by_cols}{_q(m)} AS v, count(1) AS t, {bucket_sql(_q(m))} AS b "
+            f"FROM base GROUP BY {by_cols}{_q(m)})"
+        )
+        if m in small_domain:
+            # Proven small domain: one window over the distinct values.
+            ctes.append(counts)
+            ctes.append(
+                f"l{i} AS (SELECT {by_cols}v, "
+                + _pct_sql(
+                    f"coalesce(sum(t) OVER ({part_by}ORDER BY v {before}), 0)",
+                    "t",
+                    f"sum(t) OVER ({part_by.strip()})",
+                )
+                + f" AS p FROM c{i})"
+            )
+            hint = f"/*+ BROADCAST(l{i}) */"
+        else:
+            ctes.append(counts)
+            # One row per (group, bucket): bounded by the bucket range.
+            ctes.append(
+                f"o{i} AS (SELECT {by_cols}b, "
+                f"coalesce(sum(bt) OVER ({part_by}ORDER BY b {before}), 0) AS off, "
+                f"sum(bt) OVER ({part_by.strip()}) AS n "
+                f"FROM (SELECT {by_cols}b, sum(t) AS bt FROM c{i} GROUP BY {by_cols}b))"
+            )
+            on = " AND ".join([f"c.{_q(b)} = o.{_q(b)}" for b in by] + ["c.b = o.b"])
+            cpart = ", ".join([f"c.{_q(b)}" for b in by] + ["c.b"])
+            cby = "".join(f"c.{_q(b)}, " for b in by)
+            ctes.append(
+                f"l{i} AS (SELECT /*+ BROADCAST(o) */ {cby}c.v, "
+                + _pct_sql(
+                    f"(o.off + coalesce(sum(c.t) OVER (PARTITION BY {cpart} ORDER BY c.v {before}), 0))",
+                    "c.t",
+                    "o.n",
+                )
+                + f" AS p FROM c{i} c JOIN o{i} o ON {on})"
+            )
+            hint = ""
+        cond = " AND ".join([f"r.{_q(m)} = l{i}.v"] + [f"r.{_q(b)} = l{i}.{_q(b)}" for b in by])
+        joins.append((hint, f"JOIN l{i} ON {cond}"))
+        outs.append(f"l{i}.p AS {_q(out)}")
+    hints = " ".join(h for h, _ in joins if h)
+    select = ", ".join([f"r.{_q(c)}" for c in columns] + outs)
+    return (
+        "WITH " + ",\n".join(ctes)
+        + f"\nSELECT {hints} {select} FROM base r "
+        + " ".join(j for _, j in joins)
     )
 
 
@@ -114,25 +146,12 @@ def percentile_ranks(
     gives empty output.
 
     Measures named in ``small_domain`` have a proven bound on their distinct
-    values and take the single-window path with a broadcast lookup.
+    values and take a single small window with a broadcast lookup; the others
+    take the bucketed route described above.  The plan is written as one SQL
+    statement over ``df``, which Spark analyses once.
     """
-    by = tuple(by)
-    result = df
-    for out, measure in measures:
-        if measure in small_domain:
-            lookup = F.broadcast(small_domain_percentiles(df, measure, out, by))
-        else:
-            lookup = value_percentiles(df, measure, out, by)
-        lookup = lookup.withColumnRenamed(measure, f"__v_{out}")
-        for b in by:
-            lookup = lookup.withColumnRenamed(b, f"__{b}_{out}")
-        cond = result[measure] == lookup[f"__v_{out}"]
-        for b in by:
-            cond = cond & (result[b] == lookup[f"__{b}_{out}"])
-        result = result.join(lookup, cond, "inner").drop(
-            f"__v_{out}", *[f"__{b}_{out}" for b in by]
-        )
-    return result
+    query = ranking_sql(df.columns, tuple(measures), tuple(by), tuple(small_domain))
+    return df.sparkSession.sql(query, rollup=df)
 
 
 def count_cuts(df: DataFrame, value: Column, cuts: tuple[float, ...], out: str, strict: bool = False) -> DataFrame:

@@ -79,14 +79,18 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small table stored as one Parquet row group is read by a single task,
     which then does all of the per-row parsing and classification alone.  A
-    round-robin repartition to the default parallelism costs one small
-    shuffle and uses every core.  Tables read in enough splits already (any
+    repartition to the default parallelism costs one small shuffle and uses
+    every core; hashing on the filing id (rather than round-robin) keeps the
+    result deterministic without a sort and lines rows up for the per-filing
+    aggregations that follow.  Tables read in enough splits already (any
     large input) are returned unchanged, so big scans never shuffle here.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    if "accession_number" in df.columns:
+        return df.repartition(cores, "accession_number")
+    return df.repartition(cores)
 
 
 @dataclass(frozen=True)
