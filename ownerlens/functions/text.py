@@ -55,7 +55,11 @@ def title_case(c: Column | str) -> Column:
     split = F.regexp_replace(parked, _UNCASED, "$1 ")
     capped = F.initcap(split)
     joined = F.regexp_replace(capped, " ", "")
-    return F.translate(joined, _SPACE_STAND_IN, " ")
+    restored = F.translate(joined, _SPACE_STAND_IN, " ")
+    # The title case of a word-initial sharp s is the two letters "Ss";
+    # initcap keeps the single letter.
+    sharp_s = F.regexp_replace(restored, "(^|" + _UNCASED[1:-1] + ")ß", "$1Ss")
+    return F.when(restored.contains("ß"), sharp_s).otherwise(restored)
 
 
 def display_name(c: Column | str) -> Column:
