@@ -49,9 +49,10 @@ def quarterly_scores(submission: DataFrame, owners: DataFrame, trans: DataFrame)
 
 def merge_history(quarterly: DataFrame, path: str) -> None:
     """Replace the rescored quarters' partitions of the history table."""
+    # No repartition by quarter first: one quarter may hold most rows, and
+    # each task writes its own files into the quarter folders it touches.
     (
-        quarterly.repartition("quarter")
-        .write.mode("overwrite")
+        quarterly.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("quarter")
         .parquet(path)

@@ -39,3 +39,20 @@ def test_large_path_partitions_the_ranking(spark):
     text = plan_text(ranked)
     # Only the tiny per-bucket offsets table may be gathered into one partition.
     assert text.count("SinglePartition") <= 1
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf_small):
+    from ownerlens.plans import reports, screening
+
+    for job in (reports.top_records_per_tier, screening.profile_lookup):
+        text = plan_text(job(spark, sf_small))
+        assert "WindowGroupLimit" in text
+
+
+def test_row_level_join_can_split_the_hot_filing(spark, sf_small):
+    """The owner x transaction join is an inner join plus an anti join, both
+    kinds whose transaction side adaptive execution may split when skewed."""
+    from ownerlens.plans.scoring import join_transactions
+
+    text = join_transactions(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in text and "Inner" in text and "LeftOuter" in text
