@@ -83,9 +83,10 @@ def write_scores_csv(spark: SparkSession, tables_dir: str, output: str | None =
 
 
 def scan_scores_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store the scores of a tables folder as CSV, then scan that CSV back
-    with the declared 22-column schema."""
-    path = f"{workspace.job_dir(spark, 'scores_csv')}/{tables_key(tables_dir)}"
+    """Store the scores of a tables folder as CSV (in a folder of its own, so
+    a scan never races a concurrent rewrite), then scan that CSV back with the
+    declared 22-column schema."""
+    path = workspace.new_run_dir(spark, "scores_csv")
     csv_io.write_scores_csv(scores(spark, tables_dir), path)
     return csv_io.read_scores_csv(spark, path)
 
@@ -105,9 +106,9 @@ def screening_session(
     exports the kept rows as CSV and their profiles as a table, and returns the
     displayed rows with the summary figures repeated on each row.
     """
-    stored = score_filings(spark, tables_dir)
-    kept = ops.text_search(ops.default_screen(stored), name, company, ticker)
     out = output or workspace.new_run_dir(spark, "screening_session")
+    stored = score_filings(spark, tables_dir, output=f"{out}/scores")
+    kept = ops.text_search(ops.default_screen(stored), name, company, ticker)
     csv_io.export_filtered_csv(kept.select(*SCORE_COLUMNS), f"{out}/export")
     ops.profile_lookup(kept).write.mode("overwrite").parquet(f"{out}/profiles")
     return ops.with_metrics(best_first(kept)).select(

@@ -17,3 +17,16 @@ def test_restart_neither_loses_nor_double_counts(spark, sf_small):
     late_1 = sorted(r.accession_number for r in filings.stream_late_acceptances(spark, sf_small).collect())
     late_2 = sorted(r.accession_number for r in filings.stream_late_acceptances(spark, sf_small).collect())
     assert late_1 == late_2 and len(late_1) == len(set(late_1))
+
+
+def test_value_stream_and_score_refresh_survive_a_rerun(spark, sf_small):
+    from compare import duckdb_frame, mismatches
+    from ownerlens.plans.scoring import SCORE_FILINGS_SQL
+
+    values_1 = sorted(tuple(r) for r in filings.stream_filing_values(spark, sf_small).collect())
+    values_2 = sorted(tuple(r) for r in filings.stream_filing_values(spark, sf_small).collect())
+    assert values_1 == values_2
+    assert len(values_1) == len({r[0] for r in values_1})
+    expected = duckdb_frame(sf_small, SCORE_FILINGS_SQL)
+    assert mismatches(filings.stream_scores_refresh(spark, sf_small), expected) == []
+    assert mismatches(filings.stream_scores_refresh(spark, sf_small), expected) == []
