@@ -1,13 +1,13 @@
 """Command line: build the scores table, or screen and export it.
 
-    spark-submit -m ownerlens score  --tables DIR --output SCORES_DIR
-    spark-submit -m ownerlens archives --tables DIR --output SCORES_DIR
-    spark-submit -m ownerlens screen --scores SCORES_DIR --export CSV_DIR [--name RE]
-                                     [--company RE] [--ticker RE] [--min-score N]
-
-(or ``python -m ownerlens ...`` with PySpark installed).  Paths may be any
-file system Spark reads; shared intermediate folders come from
-``spark.checkpoint.dir``.
+    python -m ownerlens score  --tables DIR --output SCORES_DIR
+    python -m ownerlens archives --tables DIR --output SCORES_DIR
+    python -m ownerlens screen --scores SCORES_DIR --export CSV_DIR [--name RE]
+                               [--company RE] [--ticker RE] [--min-score N]
+
+(or ``spark-submit --py-files ownerlens.zip ownerlens/__main__.py ...`` on a
+cluster).  Paths may be on any file system Spark reads; shared intermediate
+folders come from ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
