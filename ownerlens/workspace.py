@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 _LOCAL_FOLDERS: dict[str, str] = {}
 
 # Version of the folder layout; bump when stored tables change shape.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
