@@ -118,16 +118,19 @@ def transaction_type(code: Column | str) -> Column:
     return expr.otherwise(F.lit(OTHER_TRANSACTION_TYPE))
 
 
-def bucket(code: Column | str, value: Column, codes: tuple[str, ...]) -> Column:
-    """The value when the raw code is one of ``codes`` exactly, else 0."""
-    return F.when(_col(code).isin(*codes), value).otherwise(F.lit(0.0))
+def bucket(
+    code: Column | str, value: Column, codes: tuple[str, ...], zero: Column | None = None
+) -> Column:
+    """The value when the raw code is one of ``codes`` exactly, else zero
+    (``0.0`` unless another zero of the value's type is given)."""
+    return F.when(_col(code).isin(*codes), value).otherwise(F.lit(0.0) if zero is None else zero)
 
 
-def value_buckets(code: Column | str, value: Column) -> dict[str, Column]:
+def value_buckets(code: Column | str, value: Column, zero: Column | None = None) -> dict[str, Column]:
     """The four value buckets keyed by output column name."""
     return {
-        "open_market_value": bucket(code, value, OPEN_MARKET_CODES),
-        "grant_award_value": bucket(code, value, GRANT_AWARD_CODES),
-        "option_exercise_value": bucket(code, value, OPTION_EXERCISE_CODES),
-        "gift_value": bucket(code, value, GIFT_CODES),
+        "open_market_value": bucket(code, value, OPEN_MARKET_CODES, zero),
+        "grant_award_value": bucket(code, value, GRANT_AWARD_CODES, zero),
+        "option_exercise_value": bucket(code, value, OPTION_EXERCISE_CODES, zero),
+        "gift_value": bucket(code, value, GIFT_CODES, zero),
     }

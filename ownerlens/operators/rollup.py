@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerlens.config import DEFAULT_RULES, MISSING_NAME, MISSING_TICKER, ScoringRules
+from ownerlens.config import DEFAULT_RULES, MISSING_NAME, MISSING_TICKER, MONEY_DECIMAL, ScoringRules
 from ownerlens.functions.classify import owner_type, role_score, value_buckets
 from ownerlens.functions.numbers import exact, transaction_value
 from ownerlens.functions.text import display_name, display_ticker, missing
@@ -73,13 +73,22 @@ def enrich_transactions(trans: DataFrame) -> DataFrame:
 
 
 def transactions_per_filing(trans: DataFrame) -> DataFrame:
-    """One row per accession: transaction rows, exact sums, maximum, codes."""
-    t = enrich_transactions(trans)
-    return t.groupBy("accession_number").agg(
+    """One row per accession: transaction rows, exact sums, maximum, codes.
+
+    The value is converted to an exact decimal once per row; the buckets then
+    pick that decimal or a decimal zero, so the conversion is not repeated
+    for each bucket.
+    """
+    value = transaction_value("trans_shares", "trans_pricepershare")
+    valued = trans.select("accession_number", "trans_code", value.alias("transaction_value"))
+    exact_rows = valued.select("*", exact("transaction_value").alias("exact_value"))
+    zero = F.lit(0).cast(MONEY_DECIMAL)
+    buckets = value_buckets("trans_code", F.col("exact_value"), zero)
+    return exact_rows.groupBy("accession_number").agg(
         F.count(F.lit(1)).alias("n_trans"),
-        F.sum(exact("transaction_value")).alias("sum_value"),
+        F.sum("exact_value").alias("sum_value"),
         F.max("transaction_value").alias("max_value"),
-        *[F.sum(exact(b)).alias(f"sum_{b}") for b in BUCKETS],
+        *[F.sum(buckets[b]).alias(f"sum_{b}") for b in BUCKETS],
         F.count(F.when(~missing("trans_code"), F.lit(1))).alias("n_codes"),
     )
 
