@@ -58,8 +58,9 @@ def title_case(c: Column | str) -> Column:
     restored = F.translate(joined, _SPACE_STAND_IN, " ")
     # The title case of a word-initial sharp s is the two letters "Ss";
     # initcap keeps the single letter.
-    sharp_s = F.regexp_replace(restored, "(^|" + _UNCASED[1:-1] + ")ß", "$1Ss")
-    return F.when(restored.contains("ß"), sharp_s).otherwise(restored)
+    # One pass that references the title-cased text once, so it is computed
+    # once per row.
+    return F.regexp_replace(restored, "(^|" + _UNCASED[1:-1] + ")ß", "$1Ss")
 
 
 def display_name(c: Column | str) -> Column:
