@@ -104,7 +104,7 @@ def quarter_score_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) of what the jobs above return.
+# DuckDB statements of what the jobs above return.
 
 UPSERT_SCORES_HISTORY_SQL = sql.with_scores(
     "SELECT quarter, person_name, owner_type, company_name, ticker, capacity_signal_score, "

@@ -109,7 +109,7 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) of what the jobs above return.
+# DuckDB statements of what the jobs above return.
 
 _V = sql.value("trans_shares", "trans_pricepershare")
 

@@ -230,7 +230,7 @@ def role_score(spark: SparkSession, tables_dir: str, rules: ScoringRules = DEFAU
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) of what the jobs above return.
+# DuckDB statements of what the jobs above return.
 
 KEYS_SQL = "person_name, owner_type, company_name, ticker"
 

@@ -117,7 +117,7 @@ def screening_session(
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB) of what the jobs above return.
+# DuckDB statements of what the jobs above return.
 
 _SCORES = sql.SCORE_COLUMNS_SQL
 _TOP_TIERS_SQL = ", ".join(sql.lit(t) for t in TOP_TIERS)

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the scoring rules, for checking jobs.
 
-The queries' reference statements (top-level constants in the plan modules)
+The jobs' DuckDB statements (top-level constants in the plan modules)
 are built from these fragments.  They run in DuckDB over views named after
 the tables (``submission``, ``reporting_owner``, ``nonderiv_trans``) and
 follow the same rules as the Spark jobs, written the way a SQL analyst would:

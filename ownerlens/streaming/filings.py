@@ -254,7 +254,7 @@ def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference statements (DuckDB): the batch results the streams converge to.
+# DuckDB statements of the batch results the streams converge to.
 
 STREAM_FILING_COUNTS_SQL = """
 SELECT CAST(timezone('UTC', accepted_at) AS DATE) AS accepted_date, document_type,

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns exactly the statement's rows.
+"""Every job with a DuckDB statement returns exactly the statement's rows.
 
 The statements (DuckDB SQL built from the same rules) live beside the jobs;
 here both run over the same Parquet tables and their row multisets are
@@ -29,7 +29,7 @@ STATEMENTS = duckdb_sql()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_reference_statement(spark, sf_small, name):
+def test_job_matches_duckdb_statement(spark, sf_small, name):
     expected = duckdb_frame(sf_small, STATEMENTS[name])
     assert mismatches(job(name)(spark, sf_small), expected) == []
 
@@ -51,7 +51,7 @@ CORE = (
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_odd_tables_match_reference_statement(spark, odd_dir, name):
+def test_odd_tables_match_duckdb_statement(spark, odd_dir, name):
     """Tables with nulls, repeated rows and repeated keys."""
     expected = duckdb_frame(odd_dir, STATEMENTS[name])
     assert mismatches(job(name)(spark, odd_dir), expected) == []

@@ -31,7 +31,7 @@ NUMBER = re.compile(r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 INFINITY = re.compile(r"[+-]?(inf|infinity)", re.IGNORECASE)
 
 
-def reference_number(s):
+def rule_number(s):
     if s is None:
         return None
     t = s.strip(" \t\n\x0b\x0c\r")
@@ -60,7 +60,7 @@ def test_lenient_number_agrees_with_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     got = [r.y for r in df.select(numbers.lenient_number("x").alias("y")).collect()]
     for v, g in zip(values, got):
-        expected = reference_number(v)
+        expected = rule_number(v)
         if expected is None:
             assert g is None, (v, g)
         else:
