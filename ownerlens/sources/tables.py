@@ -85,8 +85,13 @@ def spread(df: DataFrame) -> DataFrame:
     aggregations that follow.  Tables read in enough splits already (any
     large input) are returned unchanged, so big scans never shuffle here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the table as is.
+        return df
+    if splits >= cores:
         return df
     if "accession_number" in df.columns:
         return df.repartition(cores, "accession_number")
