@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownerlens import workspace
 from ownerlens.config import DEFAULT_RULES, ScoringRules
 from ownerlens.functions.scoring import (
     capacity_score,
@@ -16,6 +15,7 @@ from ownerlens.functions.scoring import (
 from ownerlens.operators.ranking import approx_percentile_ranks, percentile_ranks
 from ownerlens.operators.rollup import owner_company_rollup
 from ownerlens.schemas import SCORE_COLUMNS
+from ownerlens.workspace import materialize
 
 
 def add_scores(ranked: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -48,19 +48,6 @@ def add_scores(ranked: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     )
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared folder and read it back.
-
-    Cuts the lineage of a table that is read several times: a lost executor
-    then costs a re-read of the written files, not a recomputation of the
-    joins and aggregations behind them.
-    """
-    spark = df.sparkSession
-    path = workspace.new_run_dir(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def score_owner_companies(
     submission: DataFrame,
     owners: DataFrame,
