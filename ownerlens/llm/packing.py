@@ -28,7 +28,7 @@ CAPACITY = 2048
 CRUMB = 64
 END_ID = 1
 # Chunks of text whose ids a worker remembers; above it, it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 class ChunkEncoder:
