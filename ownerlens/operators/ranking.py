@@ -211,7 +211,9 @@ def approx_percentile_ranks(
         F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(f"__q{i}")
         for i, (_, m) in enumerate(measures)
     ]
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs, F.count(F.lit(1)).alias("__n")).first()
+    # An average-tie rank counts half of the row itself.
+    half_rank = 50.0 / max(row["__n"], 1)
     result = df
     for i, (out, m) in enumerate(measures):
         qs = tuple(sorted(row[f"__q{i}"] or []))
@@ -224,6 +226,7 @@ def approx_percentile_ranks(
             out,
             (F.col(f"__lt_{out}") + F.col(f"__le_{out}")).cast("double")
             / F.lit(2.0 * len(qs))
-            * F.lit(100.0),
+            * F.lit(100.0)
+            + F.lit(half_rank),
         ).drop(f"__le_{out}", f"__lt_{out}")
     return result

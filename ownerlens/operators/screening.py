@@ -141,7 +141,7 @@ def screen_metrics(screened: DataFrame) -> DataFrame:
     )
 
 
-def approx_screen_metrics(screened: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_screen_metrics(screened: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Like ``screen_metrics`` with HyperLogLog distinct counts."""
     return screened.agg(
         F.count(F.lit(1)).alias("records"),

@@ -65,7 +65,7 @@ def score_filings(
     spark: SparkSession,
     tables_dir: str,
     output: str | None = None,
-    report: bool = False,
+    report: bool = True,
     rules: ScoringRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Score every owner-company pair and write the scores table.

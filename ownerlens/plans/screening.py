@@ -107,7 +107,7 @@ def screening_session(
     displayed rows with the summary figures repeated on each row.
     """
     out = output or workspace.new_run_dir(spark, "screening_session")
-    stored = score_filings(spark, tables_dir, output=f"{out}/scores")
+    stored = score_filings(spark, tables_dir, output=f"{out}/scores", report=False)
     kept = ops.text_search(ops.default_screen(stored), name, company, ticker)
     csv_io.export_filtered_csv(kept.select(*SCORE_COLUMNS), f"{out}/export")
     ops.profile_lookup(kept).write.mode("overwrite").parquet(f"{out}/profiles")

@@ -39,19 +39,6 @@ def check_columns(df, name: str, required: tuple[str, ...]) -> None:
         raise MissingColumnError(f"table {name!r} lacks required column(s): {', '.join(absent)}")
 
 
-# Stored schemas already read in this application, by path.  Reading a
-# Parquet schema runs a small Spark job; jobs that read the same tables again
-# reuse it and read with the schema given.
-_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _STORED_SCHEMAS[key]
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One filing table with its declared column types, after checking columns.
 
@@ -59,45 +46,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     must be present.
     """
     path = table_path(tables_dir, name)
-    schema = stored_schema(spark, path)
+    schema = spark.read.parquet(path).schema
     check_columns(schema, name, REQUIRED_COLUMNS.get(name, ()))
     stored = spark.read.schema(schema).parquet(path)
     stored_names = {f.name for f in schema.fields}
-    return spread(
-        stored.select(
-            *[
-                F.col(f.name).cast(f.dataType).alias(f.name)
-                for f in TABLE_SCHEMAS[name].fields
-                if f.name in stored_names
-            ]
-        )
+    return stored.select(
+        *[
+            F.col(f.name).cast(f.dataType).alias(f.name)
+            for f in TABLE_SCHEMAS[name].fields
+            if f.name in stored_names
+        ]
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that is read in fewer splits than the cluster has cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which then does all of the per-row parsing and classification alone.  A
-    repartition to the default parallelism costs one small shuffle and uses
-    every core; hashing on the filing id (rather than round-robin) keeps the
-    result deterministic without a sort and lines rows up for the per-filing
-    aggregations that follow.  Tables read in enough splits already (any
-    large input) are returned unchanged, so big scans never shuffle here.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the table as is.
-        return df
-    if splits >= cores:
-        return df
-    if "accession_number" in df.columns:
-        return df.repartition(cores, "accession_number")
-    return df.repartition(cores)
-
-
 @dataclass(frozen=True)
 class FilingTables:
     """The three raw filing tables."""
