@@ -7,7 +7,7 @@ piece.  Of equal pieces only the first document's goes on; the others are repeat
 
 First pieces whose anchor other pieces share are brought together.  Each task takes them in
 blocks of whole anchors, transforms two shards of a block and merges the transforms: the
-interleave of the shards' suffixes is refined by two symbols a round, stably sorting it by the
+interleave of the shards' suffixes is refined by a few symbols a round, putting it in order by the
 symbols in front.  After WINDOW symbols, suffixes in one interval have a window in common, and the
 least id in the interval tells for whom it is a repeat.
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownerlens.llm.documents import read_documents
-from ownerlens.llm.textbytes import Texts, text_slices, xxh64
+from ownerlens.llm.textbytes import Texts, text_slices
 from ownerlens.workspace import materialize
 
 WINDOW = 50
@@ -34,6 +34,12 @@ ANCHOR = 20
 CROWD = 4096
 # Windows in a piece at most; only texts that repeat themselves reach it.
 LONGEST = 32
+# Symbols by which a round refines the interleave; it divides WINDOW.
+STEP = 5
+# Bytes of text worked on at once, few enough for a core's cache.
+SLICE = 1 << 18
+# Strings compared at once, apart from those that complete an anchor.
+BLOCK = 2000
 # Stands for a missing id, so that such rows come after all others.
 LAST_ID = (1 << 63) - 1
 
@@ -60,6 +66,19 @@ def row_keys(row: np.ndarray, digest: np.ndarray) -> np.ndarray:
         return (digest.view(np.uint64) ^ (row.astype(np.uint64) * _A)) * _B
 
 
+def _digests(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of byte ranges of a piece's length; the last eight bytes fill up shorter ones."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    digest = (stop - start).astype(np.uint64)
+    with np.errstate(over="ignore"):
+        for skip in range(0, LONGEST + WINDOW - 1, 8):
+            digest ^= eight[np.minimum(start + skip, stop - 8)]
+            digest *= _A
+            digest ^= digest >> np.uint64(32)
+        digest *= _B
+    return (digest ^ (digest >> np.uint64(29))).view(np.int64)
+
+
 def find_pieces(texts: Texts) -> Pieces:
     data, offsets = np.ascontiguousarray(texts.data), texts.offsets
     if len(data) < WINDOW:
@@ -91,14 +110,13 @@ def find_pieces(texts: Texts) -> Pieces:
         nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
         start, row, count = (np.repeat(x, cuts) for x in (start, row, count))
         start, count = start + nth * LONGEST, np.minimum(count - nth * LONGEST, LONGEST)
-    digest = xxh64(data, start, start + count + WINDOW - 1).view(np.int64)
-    return Pieces(row, start, count, least[start].view(np.int64), digest)
+    return Pieces(row, start, count, least[start].view(np.int64), _digests(data, start, start + count + WINDOW - 1))
 
 
 def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, piece, doc), each piece once per text."""
     for batch in batches:
-        for row, texts in text_slices(batch.column(1)):
+        for row, texts in text_slices(batch.column(1), SLICE):
             pieces = find_pieces(texts)
             once = np.unique(pieces.keys(), return_index=True)[1]
             doc = batch.column(0).take(pa.array(pieces.row[once] + row))
@@ -126,7 +144,7 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of first pieces to be compared; those of crowded anchors window by window."""
     names = ["anchor", "doc", "piece", "base", "single", "bytes"]
     for batch in batches:
-        for row, texts in text_slices(batch.column(1)):
+        for row, texts in text_slices(batch.column(1), SLICE):
             pieces = find_pieces(texts)
             unique = np.unique(pieces.keys(), return_index=True)
             for column, single in ((2, False), (3, True)):
@@ -139,7 +157,7 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     base = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                     at, start = np.repeat(at, count), np.repeat(start, count) + base
                     count = np.ones(len(at), np.int64)
-                    anchor = xxh64(texts.data, start, start + WINDOW).view(np.int64)
+                    anchor = _digests(texts.data, start, start + WINDOW)
                 columns = [
                     pa.array(anchor),
                     batch.column(0).take(pa.array(pieces.row[at] + row)),
@@ -151,60 +169,81 @@ def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Dense ranks of keys, and the order that sorts them."""
-    order = np.argsort(keys)
-    there = keys[order]
-    rank = np.zeros(len(keys), np.uint64)
-    rank[order[1:]] = np.cumsum(there[1:] != there[:-1])
-    return rank, order
+# Bits for a place in a shard, which bounds the suffixes merged at once.
+BITS = 21
+_PLACE = np.uint64((1 << BITS) - 1)
 
 
-_FRONT = np.array([0] + [(1 << 64) - (1 << (64 - 8 * n)) for n in range(1, 9)], np.uint64)
+def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dense ranks of keys, and the order that sorts them; keys have room for a place above their bits."""
+    keys = (keys << np.uint64(BITS)) | np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = (keys & _PLACE).astype(np.int64)
+    keys >>= np.uint64(BITS)
+    there = np.zeros(len(keys), np.uint64)
+    np.cumsum(keys[1:] != keys[:-1], out=there[1:])
+    rank = np.empty_like(there)
+    rank[order] = there
+    return rank, order
 
 
 @dataclass
 class Shard:
-    """Suffixes of some strings in order of their first WINDOW symbols, and the two symbols before each."""
+    """Suffixes of some strings in order of their first WINDOW symbols.
+
+    ``front`` holds the STEP symbols before each, ``before`` and ``after`` how many symbols of its
+    string stand before it and from it on.
+    """
 
     order: np.ndarray
     front: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    def leading(self, known: int) -> np.ndarray:
+        """The suffixes that are ``known`` symbols short of the end of a window, where windows are read from."""
+        return (self.before >= WINDOW - known) & (self.after >= known)
 
 
 def transform(symbols: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Shard:
     """``begin`` and ``end`` give, for each symbol, where its string begins and its end mark stands."""
     at = np.arange(len(symbols))
-    eight = np.ndarray((len(symbols),), ">u8", np.concatenate([symbols, np.zeros(8, np.uint8)]), strides=(1,))
-    rank, order = _ranks(eight.astype(np.uint64) & _FRONT[np.minimum(end - at, 8)])
-    for step in (8, 16, WINDOW - 32):
-        rank, order = _ranks((rank << np.uint64(32)) | rank[np.minimum(at + step, end)])
-    wide = symbols.astype(np.uint16)
-    front = np.zeros(len(symbols), np.uint16)
-    front[2:] = (wide[:-2] << 8) | wide[1:-1]
-    # Strings are read as rings: before the first symbol stands the end mark.
-    first = np.flatnonzero(begin == at)
-    front[first] = wide[end[first] - 1] << 8
-    front[first + 1] = wide[first]
-    return Shard(order, front[order])
+    pad = np.zeros(8, np.uint8)
+    padded = np.concatenate([pad, symbols, pad])
+    drop = np.uint64(64 - 8 * STEP)
+    ahead, front = (np.ndarray((len(symbols),), ">u8", padded, i, (1,)).astype(np.uint64) >> drop for i in (8, 8 - STEP))
+    late = np.flatnonzero(end - at < STEP)
+    beyond = (8 * (STEP - (end - at)[late])).astype(np.uint64)
+    ahead[late] = (ahead[late] >> beyond) << beyond
+    rank, order = _ranks(ahead)
+    known = STEP
+    while known < WINDOW:
+        step = min(known, WINDOW - known)
+        rank, order = _ranks((rank << np.uint64(BITS)) | rank[np.minimum(at + step, end)])
+        known += step
+    before, after = (x.astype(np.uint8)[order] for x in (at - begin, end - at))
+    return Shard(order, front[order], before, after)
 
 
 def merge(one: Shard, two: Shard) -> tuple[np.ndarray, np.ndarray]:
-    """Which suffixes in the merged order are of the second shard, and the interval each is in.
+    """For all windows in merged order: whether it is of the second shard, and its interval.
 
-    Suffixes are in one interval when their first WINDOW symbols agree.
+    Windows are in one interval when they are equal.  A round steps back by STEP symbols and puts
+    suffixes in order by those symbols, the interval they lead to and the shard.  Only suffixes
+    that lead to a window are followed.
     """
-    second = np.repeat([False, True], [len(one.order), len(two.order)])
-    interval = np.zeros(len(second), np.int32)
-    front = np.empty(len(second), np.uint16)
-    for _ in range(WINDOW // 2):
-        front[~second] = one.front
-        front[second] = two.front
-        moved = np.argsort(front, kind="stable")
-        second, sorted_front, interval = second[moved], front[moved], interval[moved]
-        new = (sorted_front[1:] != sorted_front[:-1]) | (interval[1:] != interval[:-1])
-        interval[0] = 0
-        np.cumsum(new, out=interval[1:])
-    return second, interval
+    second = np.repeat([False, True], [np.count_nonzero(s.leading(0)) for s in (one, two)])
+    interval = np.zeros(len(second), np.uint64)
+    place = np.empty(len(second), np.uint64)
+    for known in range(0, WINDOW, STEP):
+        place[~second], place[second] = (s.front[s.leading(known)] for s in (one, two))
+        place <<= np.uint64(BITS + 1)
+        place |= (interval << np.uint64(1)) | second
+        place.sort()
+        second = (place & np.uint64(1)).astype(bool)
+        place >>= np.uint64(1)
+        np.cumsum(place[1:] != place[:-1], out=interval[1:])
+    return second, interval.astype(np.int64)
 
 
 def repeated_windows(strings: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,14 +263,12 @@ def repeated_windows(strings: pa.Array, doc: np.ndarray) -> tuple[np.ndarray, np
     one = transform(symbols[:half], begin[:half], end[:half])
     two = transform(symbols[half:], begin[half:] - half, end[half:] - half)
     second, interval = merge(one, two)
-    order = np.empty(len(symbols), np.int64)
-    order[~second], order[second] = one.order, two.order + half
+    order = np.empty(len(second), np.int64)
+    order[~second], order[second] = one.order[one.leading(WINDOW)], two.order[two.leading(WINDOW)] + half
     owner = doc[string[order]]
     first = np.minimum.reduceat(owner, np.flatnonzero(np.diff(interval, prepend=-1)))
     again = np.zeros(len(symbols) + 1, bool)
     again[order] = first[interval] < owner
-    # A window must end within its string, which also parts the runs of neighbouring strings.
-    again[:-1] &= np.arange(len(symbols)) + WINDOW <= end
     turns = np.flatnonzero(np.diff(again, prepend=False))
     start, stop = turns[::2], turns[1::2]
     return string[start], start - begin[start], stop - start
@@ -254,13 +291,15 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     held = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in (batch.slice(at, BLOCK) for batch in batches for at in range(0, batch.num_rows, BLOCK)):
         table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([held, table]) if held else table
-        anchor = table["anchor"].to_numpy()
-        cut = int(np.flatnonzero(anchor != anchor[-1])[-1]) + 1 if anchor[0] != anchor[-1] else 0
+        table = pa.concat_tables([held, table]).combine_chunks() if held else table
+        # Rows with one id bring the same strings, which lie side by side.
+        keys = np.stack([table[n].to_numpy() for n in ("anchor", "doc", "piece", "base")])
+        new = np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        if not new.all():
+            table, keys = table.filter(pa.array(new)), keys[:, new]
+        cut = int(np.searchsorted(keys[0], keys[0, -1]))
         if table["single"][-1].as_py():
             # Copies of one window: the first has the least id and serves for all that follow.
             yield from runs(table)
@@ -276,22 +315,25 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, n_bytes, spans, kept) per text from its repeated pieces and runs."""
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     for batch in batches:
-        for row, texts in text_slices(batch.column(1)):
+        for row, texts in text_slices(batch.column(1), SLICE):
             size = len(texts.data)
             pieces = find_pieces(texts)
             keys = pieces.keys()
-            rows, digests = _listed(batch.column(2).slice(row, len(texts)))
-            whole = np.isin(keys, row_keys(rows, digests.to_numpy(zero_copy_only=False)))
-            rows, runs = _listed(batch.column(3).slice(row, len(texts)))
-            piece, base, count = (x.to_numpy(zero_copy_only=False) for x in runs.flatten())
-            # A piece may stand several times in its text: each run applies to all places.
             order = np.argsort(keys)
-            wanted = row_keys(rows, piece)
-            low, high = (np.searchsorted(keys[order], wanted, side) for side in ("left", "right"))
-            n = high - low
-            place = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            start = np.concatenate([pieces.start[whole], pieces.start[place] + np.repeat(base, n)])
-            stop = start + np.concatenate([pieces.count[whole], np.repeat(count, n)]) + WINDOW - 1
+            keys = keys[order]
+            starts, stops = [], []
+            for column in (2, 3):
+                rows, found = _listed(batch.column(column).slice(row, len(texts)))
+                digest, *run = (x.to_numpy(zero_copy_only=False) for x in (found.flatten() if column == 3 else [found]))
+                # A piece may stand several times in its text: each run applies to all places.
+                wanted = np.sort(row_keys(rows, digest)) if column == 2 else row_keys(rows, digest)
+                low = np.searchsorted(keys, wanted)
+                n = np.searchsorted(keys, wanted, "right") - low
+                place = order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                base, count = (np.repeat(x, n) for x in run) if run else (0, pieces.count[place])
+                starts.append(pieces.start[place] + base)
+                stops.append(starts[-1] + count + WINDOW - 1)
+            start, stop = np.concatenate(starts), np.concatenate(stops)
             depth = np.bincount(start, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
             gone = np.cumsum(depth)[:size] > 0
             edge = np.zeros(size + 1, bool)
@@ -345,7 +387,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     strings = texts.join(asked, "doc").mapInArrow(
         _asked, "anchor bigint, doc bigint, piece bigint, base int, single boolean, bytes binary"
     )
-    runs = strings.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(
+    runs = strings.repartition("anchor").sortWithinPartitions("anchor", "doc", "piece", "base").mapInArrow(
         _compared, "doc bigint, piece bigint, base int, count int"
     )
     runs = runs.groupBy("doc").agg(F.collect_list(F.struct("piece", "base", "count")).alias("runs"))
