@@ -16,7 +16,6 @@ from ownerlens.config import ENTITY, INDIVIDUAL
 from ownerlens.functions.classify import transaction_type
 from ownerlens.functions.numbers import exact_sum, transaction_value, unparseable
 from ownerlens.functions.text import display_name, display_ticker, missing, squeeze_spaces
-from ownerlens.operators.ranking import percentile_ranks
 from ownerlens.operators.scoring import TIE_ORDER
 
 TIER_1 = "Tier 1: Very Strong Public Equity Signal"
@@ -281,10 +280,9 @@ def tier_by_owner_type(scores: DataFrame) -> DataFrame:
 
 def role_score_distribution(scores: DataFrame) -> DataFrame:
     """Rows per role score, with that value's percentile over all rows."""
-    counts = scores.groupBy("role_score").agg(F.count(F.lit(1)).alias("rows"))
-    ranked = percentile_ranks(scores.select("role_score"), (("role_pct", "role_score"),))
-    pct = ranked.groupBy("role_score").agg(F.first("role_pct").alias("role_pct"))
-    return counts.join(pct, "role_score")
+    return scores.groupBy("role_score").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("role_pct").alias("role_pct")
+    )
 
 
 def top_records_per_tier(scores: DataFrame, k: int = 5) -> DataFrame:

@@ -125,9 +125,11 @@ def profile_details(scores: DataFrame) -> DataFrame:
 
 def facet_values(scores: DataFrame) -> DataFrame:
     """Distinct non-null owner types and tiers offered as screen choices."""
-    types = scores.select(F.lit("owner_type").alias("facet"), F.col("owner_type").alias("value"))
-    tiers = scores.select(F.lit("capacity_tier").alias("facet"), F.col("capacity_tier").alias("value"))
-    return types.unionByName(tiers).where(F.col("value").isNotNull()).distinct()
+    choices = [
+        F.struct(F.lit(facet).alias("facet"), F.col(facet).alias("value"))
+        for facet in ("owner_type", "capacity_tier")
+    ]
+    return scores.select(F.inline(F.array(*choices))).where(F.col("value").isNotNull()).distinct()
 
 
 def screen_metrics(screened: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def screen_filter(
 
 
 def default_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.default_screen(scores(spark, tables_dir))
+    """The default selection over scores that are written first, since it reads them twice."""
+    return ops.default_screen(workspace.materialize(scores(spark, tables_dir), "scores"))
 
 
 def text_search(

@@ -56,3 +56,18 @@ def test_row_level_join_can_split_the_hot_filing(spark, sf_small):
 
     text = join_transactions(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in text and "Inner" in text and "LeftOuter" in text
+
+
+def test_screens_rank_the_population_once(spark, sf_small):
+    from ownerlens.plans import reports, screening
+    from ownerlens.plans.scoring import scores
+
+    def joins(df) -> int:
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join ")
+
+    once = joins(scores(spark, sf_small))
+    assert joins(screening.facet_values(spark, sf_small)) <= once
+    assert joins(reports.role_score_distribution(spark, sf_small)) <= once
+    # The default screen filters scores that are already written.
+    assert joins(screening.default_screen(spark, sf_small)) == 0
+    assert joins(screening.screen_metrics(spark, sf_small)) == 0
