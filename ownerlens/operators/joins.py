@@ -61,26 +61,9 @@ def join_owner_filings(owners: DataFrame, submission: DataFrame) -> DataFrame:
 def join_transactions(owner_filings: DataFrame, trans: DataFrame) -> DataFrame:
     """Every owner row of a filing with every transaction of that filing.
 
-    Written as an inner join plus the owner rows without any transaction
-    (an anti join against the distinct transaction accessions) rather than one
-    left outer join: Spark's adaptive skew handling can split the transaction
-    side of an inner join, and one filing may hold a large share of all
-    transactions.  The distinct accessions are pre-aggregated map-side, so the
-    hot filing collapses to one row before the anti join shuffles.
+    An owner row without any transaction appears once with null transaction
+    fields.  One filing's rows meet in one task; the rollup avoids this join.
     """
     t = trans.select(F.col("accession_number").alias("t_accession"), *TRANSACTION_COLUMNS)
-    matched = owner_filings.join(
-        t, owner_filings["accession_number"].eqNullSafe(t["t_accession"]), "inner"
-    ).drop("t_accession")
-    with_any = trans.select(F.col("accession_number").alias("t_accession")).distinct()
-    unmatched = owner_filings.join(
-        with_any, owner_filings["accession_number"].eqNullSafe(with_any["t_accession"]), "left_anti"
-    )
-    for name, dtype in (
-        ("nonderiv_trans_sk", "bigint"),
-        ("trans_code", "string"),
-        ("trans_shares", "string"),
-        ("trans_pricepershare", "string"),
-    ):
-        unmatched = unmatched.withColumn(name, F.lit(None).cast(dtype))
-    return matched.unionByName(unmatched)
+    same = owner_filings["accession_number"].eqNullSafe(t["t_accession"])
+    return owner_filings.join(t, same, "left").drop("t_accession")

@@ -49,13 +49,11 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, sf_small):
         assert "WindowGroupLimit" in text
 
 
-def test_row_level_join_can_split_the_hot_filing(spark, sf_small):
-    """The owner x transaction join is an inner join plus an anti join, both
-    kinds whose transaction side adaptive execution may split when skewed."""
+def test_row_level_join_reads_transactions_once(spark, sf_small):
     from ownerlens.plans.scoring import join_transactions
 
     text = join_transactions(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftAnti" in text and "Inner" in text and "LeftOuter" in text
+    assert text.count("Join ") == 2 and text.count("Relation") == 3
 
 
 def test_screens_rank_the_population_once(spark, sf_small):
