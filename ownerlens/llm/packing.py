@@ -28,7 +28,11 @@ CAPACITY = 2048
 CRUMB = 64
 END_ID = 1
 # Chunks of text whose ids a worker remembers; above it, it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+# Chunks encoded at once; the tokenizer's answer takes far more memory than the ids.
+LEARNED_AT_ONCE = 2048
+# Bytes of text cut into chunks at once.
+SLICE_BYTES = 1 << 20
 
 
 class ChunkEncoder:
@@ -74,8 +78,9 @@ class ChunkEncoder:
         distinct = coded.dictionary.to_pylist()
         if len(self.places) > REMEMBERED:
             self.clear()
-        if new := [c for c in distinct if c not in self.places]:
-            self._learn(new)
+        new = [c for c in distinct if c not in self.places]
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at : at + LEARNED_AT_ONCE])
         place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
         place = place[coded.indices.to_numpy(zero_copy_only=False)]
         begin = np.where(place > 0, self.ends[place - 1], 0)
@@ -161,7 +166,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", tex
                 [batch.schema.field(0), *[(n, pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]]
             )
             texts = pc.fill_null(batch.column(1), "")
-            for row, part in text_slices(texts):
+            for row, part in text_slices(texts, SLICE_BYTES):
                 ids, at = coder.encode(texts.slice(row, len(part)))
                 ids = np.insert(ids.astype("<u4"), at[1:], END_ID)
                 at = at + np.arange(len(at))
