@@ -17,6 +17,7 @@ from ownerlens.functions.classify import transaction_type
 from ownerlens.functions.numbers import exact_sum, transaction_value, unparseable
 from ownerlens.functions.text import display_name, display_ticker, missing, squeeze_spaces
 from ownerlens.operators.scoring import TIE_ORDER
+from ownerlens.workspace import materialize
 
 TIER_1 = "Tier 1: Very Strong Public Equity Signal"
 
@@ -49,15 +50,20 @@ def filings_without_owner(submission: DataFrame, owners: DataFrame, trans: DataF
 
 
 def orphan_transactions(submission: DataFrame, owners: DataFrame, trans: DataFrame) -> DataFrame:
-    owned = owners.select("accession_number").distinct()
-    orphans = trans.join(owned, "accession_number", "left_anti")
-    filed = submission.select("accession_number").distinct().withColumn("__s", F.lit(True))
-    return orphans.join(filed, "accession_number", "left").select(
+    known = owners.select("accession_number", F.lit(True).alias("owned"), F.lit(False).alias("filed")).unionByName(
+        submission.select("accession_number", F.lit(False).alias("owned"), F.lit(True).alias("filed"))
+    )
+    # Written out, so that the join can split the transactions of a busy filing.
+    filings = materialize(
+        known.groupBy("accession_number").agg(F.max("owned").alias("owned"), F.max("filed").alias("filed")),
+        "known-filings",
+    )
+    return trans.join(filings, "accession_number", "left").where(~F.coalesce("owned", F.lit(False))).select(
         "accession_number",
         "nonderiv_trans_sk",
         "trans_code",
         transaction_value("trans_shares", "trans_pricepershare").alias("transaction_value"),
-        F.coalesce("__s", F.lit(False)).alias("has_submission"),
+        F.coalesce("filed", F.lit(False)).alias("has_submission"),
     )
 
 
@@ -197,11 +203,13 @@ def amendment_report(submission: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def filing_lag(trans: DataFrame, submission: DataFrame) -> DataFrame:
-    filed = (
+    # Written out, so that the join can split the transactions of a busy filing.
+    filed = materialize(
         submission.select("accession_number", parse_filing_date("filing_date").alias("filed"))
         .where(F.col("filed").isNotNull())
         .groupBy("accession_number")
-        .agg(F.min("filed").alias("filed"))
+        .agg(F.min("filed").alias("filed")),
+        "filing-dates",
     )
     t = trans.select(
         "nonderiv_trans_sk",
