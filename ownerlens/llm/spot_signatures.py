@@ -3,17 +3,24 @@
 Every common word ("the", "of", ...) marks a spot in the text, and the next two content words
 after it form a signature.  The set of a text's signatures changes little when parts of the text do.  Sets are compared by their Jaccard likeness;
 sets whose lengths alone rule out the likeness asked for are not intersected.
+
+``similar_texts`` finds all similar texts of a corpus.  Distinct sets meet in an index over their
+rarest signatures, kept apart by length: two sets that are alike enough share one of these, as
+no more than the rest of either set can be missing from the other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ownerlens.llm.components import connected_components
 from ownerlens.llm.documents import read_documents
 from ownerlens.llm.ordering import numbered
+from ownerlens.workspace import materialize
 
 # Function words of English, French, German and Spanish.
 COMMON_WORDS = (
@@ -24,6 +31,8 @@ COMMON_WORDS = (
 ).split()
 
 RARE = 8
+# Jaccard likeness from which texts count as similar.
+LEAST = 0.5
 _MARK = "\u0001"
 
 
@@ -75,6 +84,92 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     return F.when(short < long * least, 0.0).otherwise(share)
 
 
+def rare_signatures(sets: DataFrame, least: float) -> DataFrame:
+    """Index entries (part, signature, node, size, left, home) of the sets (node, found).
+
+    A set has entries for its rarest signatures, as many as it takes to share one with every set that
+    is alike enough; ``left`` counts the signatures from this one on, by rarity.  Sets of a part have
+    similar lengths.  Each set is at home in one part and a guest in the next, where the longer sets are
+    that it can still be like.
+    """
+    entries = sets.select("node", F.size("found").alias("size"), F.explode("found").alias("signature"))
+    shared = entries.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written out, so that the join can split the rows of a very common signature.
+    shared = materialize(shared, "shared-signatures")
+    ranked = entries.join(shared, "signature").groupBy("node", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("ranked")
+    )
+    # Signatures of one set only are the rarest, and cannot be shared.
+    needed = F.ceil(F.col("size") * least - 1e-9)
+    rare = F.slice("ranked", 1, F.greatest(F.lit(0), F.size("ranked") - needed + 1).cast("int"))
+    part = F.floor(F.log("size") / (1e-9 - math.log(least)))
+    entries = ranked.select("node", "size", F.size("ranked").alias("n"), part.alias("own"), F.posexplode(rare).alias("at", "entry"))
+    places = F.array(
+        F.struct(F.col("own").alias("part"), F.lit(True).alias("home")),
+        F.struct((F.col("own") + 1).alias("part"), F.lit(False).alias("home")),
+    )
+    return entries.select(
+        "node", "size", (F.col("n") - F.col("at")).alias("left"), "entry.signature", F.inline(places)
+    )
+
+
+def _can_be_alike(a: str, b: str, least: float) -> Column:
+    """Whether two entries of a signature leave room for the likeness, by lengths and by what follows."""
+    size = lambda of: F.col(f"{of}.size")
+    return (
+        (F.least(size(a), size(b)) >= F.greatest(size(a), size(b)) * least - 1e-9)
+        & (F.least(F.col(f"{a}.left"), F.col(f"{b}.left")) * (1 + least) >= (size(a) + size(b)) * least - 1e-9)
+    )
+
+
+def similar_sets(sets: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that connect all distinct sets (node, found) with a likeness of ``least`` or more.
+
+    Every set is first compared with one other set of each index entry.  Only sets that this leaves
+    unconnected are then compared with each other, so a large group of similar sets does not
+    yield all its pairs.
+    """
+    index = materialize(rare_signatures(sets, least), "rare-signatures")
+    key = ["part", "signature"]
+    entry = F.struct("node", "size", "left", "home")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.where(_can_be_alike("x", "y", least)).select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
+        ).where("a <> b").distinct()
+        side = lambda end: sets.select(F.col("node").alias(end), F.col("found").alias(f"found_{end}"))
+        near = likeness(F.col("found_a"), F.col("found_b"), least) >= least
+        return materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"), "similar-sets")
+
+    heads = materialize(index.where("home").groupBy(key).agg(F.min(entry).alias("y")), "index-heads")
+    links = alike(index.select(*key, entry.alias("x")).join(heads, key))
+    groups = connected_components(links)
+    grouped = index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    grouped = materialize(grouped.groupBy(*key, "component").agg(F.collect_list(entry).alias("entries")), "grouped-entries")
+    other = grouped.select(*key, F.col("component").alias("other"), F.col("entries").alias("others"))
+    met = grouped.join(other, key).where("component < other")
+    met = met.select(F.explode("entries").alias("x"), "others").select("x", F.explode("others").alias("y"))
+    return links.unionByName(alike(met.where("x.home or y.home")))
+
+
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST) -> DataFrame:
+    """(id, class_id) per document: the smallest id among the texts that likenesses of ``least`` or more lead to.
+
+    ``least`` is above 0.  Null texts are empty.  Rows without an id get the class of their text; an empty table gives no rows.
+    """
+    marked = docs.select(F.col(id_col).alias("id"), signatures(F.col(text_col)).alias("found"))
+    marked = materialize(marked.withColumn("name", fingerprint(F.col("found"))), "spot-signatures")
+    sets = marked.groupBy("name").agg(F.min("id").alias("first"), F.first("found").alias("found"))
+    sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), "signature-sets")
+    groups = connected_components(similar_sets(sets, least))
+    named = sets.join(groups, "node", "left").select("name", "first", F.coalesce("component", "node").alias("component"))
+    named = materialize(named, "named-sets")
+    smallest = named.groupBy("component").agg(F.min("first").alias("class_id"))
+    # Written out, so that the last join can split the rows of a very common set.
+    named = materialize(named.join(smallest, "component").select("name", "class_id"), "set-classes")
+    return marked.join(named, "name").select(F.col("id").alias(id_col), "class_id")
+
+
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, text, found, next_text, next_found) with the next document by descending id, the first after the last.
 

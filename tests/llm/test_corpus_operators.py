@@ -231,3 +231,29 @@ def test_edited_fingerprints(docs, none):
     assert found[5].fingerprint == found[6].fingerprint
     assert found[10].near_next < 0.5 < found[4].near_next
     assert spot_signatures.edited_fingerprints(none).count() == 0
+
+
+def test_similar_texts_match_all_pairs(spark, none):
+    rng = np.random.default_rng(8)
+    words = [f"{a}{b}{c}" for a in "bdfgklmnprstvz" for b in "aeiou" for c in "bdfgklmnprst"]
+    texts = [None, "", "the", "of the of"]
+    for size in (3, 12, 40, 90):
+        for _ in range(6):
+            text = list(rng.choice(words[:200], size))
+            for _ in range(7):  # invented texts that drift away from the first one
+                texts.append(" the ".join(text))
+                for at in rng.integers(0, len(text), 1 + len(text) // 8):
+                    text[at] = rng.choice(words)
+                text = text + list(rng.choice(words, rng.integers(0, 1 + size // 4)))
+    order = rng.permutation(len(texts))
+    docs = spark.createDataFrame([(int(i), t) for i, t in zip(order, texts)], "doc_id long, text string")
+    sets = {r.doc_id: set(r.found) for r in docs.select("doc_id", spot_signatures.signatures(docs.text).alias("found")).collect()}
+    for least in (0.5, 0.8):
+        near = {i: [j for j in sets if len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j])] for i in sets}
+        groups = {i: i for i in sets}
+        while groups != (lower := {i: min(groups[j] for j in near[i]) for i in sets}):
+            groups = lower
+        assert 10 < len(set(groups.values())) < len(texts)
+        found = spot_signatures.similar_texts(docs, least=least).collect()
+        assert {r.doc_id: r.class_id for r in found} == groups
+    assert spot_signatures.similar_texts(none).count() == 0
