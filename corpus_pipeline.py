@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame.  ``run`` writes every stage's
 result as Parquet in the shared folder and reads it back for the next one, so a lost executor costs
-at most a part of one stage.
+at most a part of one stage.  Rows are kept or dropped one by one, also where ids repeat or are missing;
+the first stage adds a column that names them.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ownerlens.llm.documents import read_documents
+from ownerlens.llm.documents import ROW, read_documents, with_row_ids
 from ownerlens.llm.exact_copies import exact_copies
 from ownerlens.llm.language import identify_languages
 from ownerlens.llm.mixing import mixed_documents
@@ -20,24 +22,32 @@ from ownerlens.llm.simhash import near_copies
 from ownerlens.workspace import materialize
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(key, text) per row; keys order rows by id, those without one last."""
+    return docs.select(F.struct(F.col("doc_id").isNull().alias("absent"), "doc_id", ROW).alias("key"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which are written first so that their size is known."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows in ``dropped``, which are written first so that their size is known."""
+    return docs.join(materialize(dropped.select(ROW), "dropped-documents"), ROW, "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in a language that the corpus is meant to hold."""
-    return _without(docs, identify_languages(docs).where("not kept"))
+    docs = with_row_ids(docs)
+    return _without(docs, identify_languages(docs, ROW).where("not kept"))
 
 
 def first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return _without(docs, exact_copies(docs).where("not kept and doc_id <> keep_id"))
+    docs = with_row_ids(docs)
+    return _without(docs, exact_copies(_keyed(docs), "key").where("not kept").select("key.*"))
 
 
 def near_copy_heads(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _without(docs, near_copies(docs).where("doc_id <> component_id"))
+    docs = with_row_ids(docs)
+    return _without(docs, near_copies(_keyed(docs), "key").where("key <> component_id").select("key.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ownerlens.sources.tables import table_path
+from ownerlens.workspace import materialize
+
+# Column that names each row, also where ids repeat or are missing.
+ROW = "row_id"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "documents"))
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column ROW, written out so that it stays the same in every use."""
+    if ROW in docs.columns:
+        return docs
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "document-rows")

@@ -257,3 +257,14 @@ def test_similar_texts_match_all_pairs(spark, none):
         found = spot_signatures.similar_texts(docs, least=least).collect()
         assert {r.doc_id: r.class_id for r in found} == groups
     assert spot_signatures.similar_texts(none).count() == 0
+
+
+def test_one_row_of_each_text_stays_in_the_pipeline(spark):
+    import corpus_pipeline
+
+    rows = [(1, "a b"), (1, "a b"), (2, "a  b"), (None, "a b"), (None, "c"), (None, "c"), (1, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.first_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b"), (1, "d"), (None, "c")]
+    near = corpus_pipeline.near_copy_heads(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, near), key=str) == [(1, "a b"), (1, "d"), (None, "c")]
