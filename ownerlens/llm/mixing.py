@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownerlens.llm.documents import read_documents
+from ownerlens.llm.documents import ROW, read_documents, with_row_ids
 from ownerlens.llm.ordering import numbered
 from ownerlens.workspace import materialize
 
@@ -55,23 +55,26 @@ def source_targets(sources: DataFrame) -> DataFrame:
     return weighed.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None
+) -> DataFrame:
     """How many words of each document the mix takes.
 
     Size counts the words of a text (none in a null one).  Null sources count as one source.
     Returns ``id_col``, size, source_size, target (of the source) and taken (repeats
     counted, at most EPOCHS times the size).  Repeated rows are documents of their own.
-    The same rows give the same mix on every run.
+    The same rows give the same mix on every run.  With ``row_col``, which names each row, that
+    column is returned instead of ``id_col``.
     """
+    # Rows without an id are drawn by their text, so that they spread over the parts.
+    unnamed = F.when(F.col(id_col).isNull(), F.col(text_col))
     sizes = docs.select(
-        F.col(id_col).alias("id"),
+        F.col(row_col or id_col).alias("id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(SEED), F.col(id_col), unnamed).alias("draw"),
     )
-    draw = F.xxhash64(F.lit(SEED), "id")
-    sizes = materialize(
-        sizes.withColumns({"draw": draw, "part": F.pmod(draw, F.lit(PARTS)).cast("int")}), "document-sizes"
-    )
+    sizes = materialize(sizes.withColumn("part", F.pmod("draw", F.lit(PARTS)).cast("int")), "document-sizes")
     parts = materialize(
         sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size")), "source-parts"
     )
@@ -106,19 +109,20 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         *columns,
         (taken + F.greatest(F.lit(0), F.least(F.col("size"), left - F.col("earlier")))).alias("taken"),
     )
-    return clear.unionByName(cut).withColumnRenamed("id", id_col)
+    return clear.unionByName(cut).withColumnRenamed("id", row_col or id_col)
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix: one row for each time a document is taken, all columns kept.
 
     The document that a source takes in part gives its first words in that row.  Rows that
-    repeat a doc_id are one document here.
+    repeat a doc_id or have none are documents of their own.
     """
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("size").alias("size"), F.max("taken").alias("taken"))
-    taken = materialize(taken.where("taken > 0"), "taken-documents")
+    named = with_row_ids(docs)
+    taken = mix_sources(named, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
+    taken = materialize(taken, "taken-documents")
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = docs.join(taken, "doc_id").withColumn("time", F.explode(F.sequence(F.lit(1), times)))
+    rows = named.join(taken, ROW).withColumn("time", F.explode(F.sequence(F.lit(1), times)))
     words = (F.col("taken") - (F.col("time") - 1) * F.col("size")).cast("int")
     part = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", r"[ \t-\r]+", " ")), " "), 1, words), " ")
     text = F.when(words < F.col("size"), part).otherwise(F.col("text"))

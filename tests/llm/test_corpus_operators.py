@@ -259,6 +259,15 @@ def test_similar_texts_match_all_pairs(spark, none):
     assert spot_signatures.similar_texts(none).count() == 0
 
 
+def test_rows_without_an_id_stay_in_the_mix(spark):
+    rows = [(None, "one two three", "a"), (None, "four five", "a"), (1, "six", "a"), (1, "seven eight", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert sum(len(r.text.split()) for r in mixed.collect()) == 12  # 1.5 times the words
+    assert {r.text for r in mixed.collect()} >= {r[1] for r in rows}
+
+
 def test_one_row_of_each_text_stays_in_the_pipeline(spark):
     import corpus_pipeline
 
