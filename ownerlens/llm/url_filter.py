@@ -23,7 +23,7 @@ RULES = (
 
 URL_VERDICTS_SQL = r"""
 with p as (
-    select page_id,
+    select row_number() over () as n, page_id,
         translate(coalesce(regexp_extract(url, '^(?s:.*?)://([^/?#]*)([^?#]*)', 1), ''),
             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as host,
         coalesce(regexp_extract(url, '^(?s:.*?)://([^/?#]*)([^?#]*)', 2), '') as path
@@ -35,7 +35,7 @@ with p as (
 select p.page_id, p.host, p.path, max_by(r.rule, length(r.rule)) as rule,
     coalesce(max_by(r.verdict, length(r.rule)), 'allow') as verdict
 from p left join r on (p.host = r.host or ends_with(p.host, '.' || r.host)) and starts_with(p.path, r.path)
-group by all
+group by p.n, p.page_id, p.host, p.path
 """
 
 
@@ -48,12 +48,12 @@ def _short(digest: Column) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """One row per (id, url): host, path, the longest matching rule (or null) and the verdict.
+    """One row per page: host, path, the longest matching rule (or null) and the verdict.
 
     ``rules`` has columns verdict, host and path.  A rule matches its host and all hosts below it
     when the path starts with the rule's.  URLs that are null or lack ``://`` have an empty
-    host and path, and are allowed.  Rows that repeat both id and url give one row; of equally
-    long rules, the last by text and verdict decides.
+    host and path, and are allowed.  Repeated rows stay repeated; of equally long rules, the last
+    by text and verdict decides.
     """
     shapes = rules.agg(
         F.collect_set(F.size(F.split("host", r"\."))).alias("labels"),
@@ -63,6 +63,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     part = lambda i: F.coalesce(F.regexp_extract(url_col, pattern, i), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     urls = pages.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col(id_col).alias("id"), F.col(url_col).alias("url"),
         F.translate(part(1), upper, lower).alias("host"), part(2).alias("path"),
     )
@@ -81,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
         F.col("digest") == F.col("listed"), F.struct(F.length("rule").alias("length"), "rule", "verdict")
     )
     return (
-        found.groupBy("id", "url", "host", "path")
+        found.groupBy("row", "id", "host", "path")
         .agg(F.max(match).alias("best"))
         .select(
             F.col("id").alias(id_col), "host", "path", "best.rule",

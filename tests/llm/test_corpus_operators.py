@@ -277,3 +277,9 @@ def test_one_row_of_each_text_stays_in_the_pipeline(spark):
     assert sorted(map(tuple, kept), key=str) == [(1, "a b"), (1, "d"), (None, "c")]
     near = corpus_pipeline.near_copy_heads(spark, docs, "").select("doc_id", "text").collect()
     assert sorted(map(tuple, near), key=str) == [(1, "a b"), (1, "d"), (None, "c")]
+
+
+def test_repeated_pages_are_all_judged(spark):
+    pages = spark.createDataFrame([(1, "http://example.net/")] * 3 + [(None, None)] * 2, "page_id int, url string")
+    found = url_filter.judge_urls(pages, url_filter.url_rules(spark)).collect()
+    assert sorted(r.verdict for r in found) == ["allow"] * 2 + ["block"] * 3
