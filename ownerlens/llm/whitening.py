@@ -128,20 +128,21 @@ def fit_whitener(rows: DataFrame, column: str, width: int, components: int = COM
         return None
     found = Whitener(n, [(h << 32) + v for h, v in zip(high, low)], np.eye(width), np.ones(1), np.ones(1))
     factors: list[np.ndarray] = []
-    while len(factors) < MAX_PASSES:
+    while True:
 
         def gram(grid: np.ndarray) -> np.ndarray:
             q = _orthogonal(found.centred(grid), factors)
             return q @ q.T
 
         met = summed(fit, "x", width, gram)
-        # Every direction has length one by now, or none at all.
-        if factors and np.abs(met @ met - met).max() < 1e-13 * width:
+        # Done when every direction has length one, or none where vectors don't vary.
+        if len(factors) == MAX_PASSES or (factors and np.abs(met @ met - met).max() < 1e-13 * width):
             break
         factors.append(_next_factor(met, not factors, n))
-    r = np.eye(width)
-    for factor in factors:
-        r = factor @ r
+    r = np.linalg.multi_dot([*reversed(factors), np.eye(width)])
+    # What the last pass found is left of each direction takes the shifts out again.
+    left, turn = np.linalg.eigh(met)
+    r = np.sqrt(np.maximum(left, 0))[:, None] * (turn.T @ r)
     _, lengths, directions = np.linalg.svd(r)
     keep = np.flatnonzero(lengths > lengths[0] * np.finfo(float).eps * max(n, width))[:components]
     directions = directions[keep].T
