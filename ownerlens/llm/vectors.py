@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Numbers in one block: 4 MB as doubles, however long the vectors are.
 BLOCK = 1 << 19
+# Tasks that add up what all others found; the driver adds up as many matrices.
+MERGERS = 8
 
 
 def common_length(rows: DataFrame, column: str) -> int:
@@ -41,36 +43,35 @@ def vector_blocks(column: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np
 def summed(rows: DataFrame, column: str, width: int, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of ``part(block)``, a matrix of fixed shape, over all blocks of vectors.
 
-    Each task adds up its own blocks.  The rows of the partial matrices are then dealt out
-    by their number and added up there, so no task and not the driver holds more than one
-    whole matrix, however many tasks read the table.  Whole numbers stay exact.
+    Each task adds up its own blocks.  A few tasks then add up the rows of those matrices, one at a
+    time, so nothing holds more than ``MERGERS`` matrices however many tasks read the table.
+    Whole numbers stay exact.
     """
     shape = part(np.zeros((0, width)))
     kind = "bigint" if shape.dtype.kind == "i" else "double"
-    schema = f"line int, cells array<{kind}>"
 
-    def lines(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if total:
-            cells = pa.array([*total.values()], pa.list_(pa.from_numpy_dtype(shape.dtype)))
-            yield pa.RecordBatch.from_arrays([pa.array([*total], pa.int32()), cells], ["line", "cells"])
+    def lines(total: np.ndarray) -> pa.RecordBatch:
+        ends = np.arange(len(total) + 1, dtype=np.int32) * total.shape[1]
+        cells = pa.ListArray.from_arrays(ends, total.ravel())
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), cells], ["line", "cells"])
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(shape)
         for batch in batches:
             for _, block in vector_blocks(batch.column(0), width):
                 total += part(block)
-        yield from lines(dict(enumerate(total)))
+        yield lines(total)
 
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def added(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros_like(shape)
         for batch in batches:
-            for line, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
-                cells = cells.values.to_numpy()
-                total[line] = total[line] + cells if line in total else cells
-        yield from lines(total)
-
-    found = rows.select(column).mapInArrow(partial, schema).repartition("line").mapInArrow(merged, schema)
-    out = np.zeros_like(shape)
-    for row in found.toLocalIterator():
-        out[row.line] = row.cells
-    return out
+            cells = batch.column(1).flatten().to_numpy().reshape(-1, shape.shape[1])
+            np.add.at(total, batch.column(0).to_numpy(), cells)
+        return total
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield lines(added(batches))
+
+    schema = f"line int, cells array<{kind}>"
+    found = rows.select(column).mapInArrow(partial, schema).repartition(MERGERS).mapInArrow(merged, schema)
+    return added(found.toArrow().to_batches())
