@@ -50,17 +50,15 @@ def title_case(c: Column | str) -> Column:
     space is inserted after each uncased character, ``initcap`` runs, and the
     inserted spaces are dropped again.
     """
-    c = _col(c)
-    parked = F.translate(c, " ", _SPACE_STAND_IN)
+    # The title case of a word-initial sharp s is the two letters "Ss";
+    # initcap keeps the single letter.  Lower-casing can turn a cased letter into
+    # several characters, so words are told apart in the text as it came.
+    started = F.regexp_replace(_col(c), "(^|" + _UNCASED[1:-1] + ")ß", "$1Ss")
+    parked = F.translate(started, " ", _SPACE_STAND_IN)
     split = F.regexp_replace(parked, _UNCASED, "$1 ")
     capped = F.initcap(split)
     joined = F.regexp_replace(capped, " ", "")
-    restored = F.translate(joined, _SPACE_STAND_IN, " ")
-    # The title case of a word-initial sharp s is the two letters "Ss";
-    # initcap keeps the single letter.
-    # One pass that references the title-cased text once, so it is computed
-    # once per row.
-    return F.regexp_replace(restored, "(^|" + _UNCASED[1:-1] + ")ß", "$1Ss")
+    return F.translate(joined, _SPACE_STAND_IN, " ")
 
 
 def display_name(c: Column | str) -> Column:

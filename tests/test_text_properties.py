@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from ownerlens.functions import numbers, text
@@ -19,6 +19,7 @@ names = st.lists(st.text(alphabet=ALPHABET, min_size=0, max_size=24), min_size=1
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=names)
+@example(values=["Aİß", "İßß", "ß", "ßß-ßa ß", "1ß'ßS"])
 def test_title_case_agrees_with_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x string")
     got = [r.y for r in df.select(text.title_case("x").alias("y")).collect()]
