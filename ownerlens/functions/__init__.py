@@ -7,7 +7,6 @@ from ownerlens.functions.classify import (
     value_buckets,
 )
 from ownerlens.functions.numbers import (
-    exact_sum,
     lenient_number,
     transaction_value,
     unparseable,
@@ -27,7 +26,6 @@ __all__ = [
     "display_name",
     "display_ticker",
     "entity_adjustment",
-    "exact_sum",
     "lenient_number",
     "missing",
     "owner_type",

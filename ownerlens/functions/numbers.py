@@ -11,6 +11,8 @@ cast accepts some of those.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,11 +54,43 @@ def transaction_value(shares: Column | str, price: Column | str) -> Column:
     return finite_or_zero(lenient_number(shares) * lenient_number(price))
 
 
-def exact(v: Column | str) -> Column:
-    """A money value as an exact decimal, for order-independent sums."""
-    return _col(v).cast(MONEY_DECIMAL)
+# Money is summed as exact decimals, whose whole part has 22 digits.  Larger values are summed in
+# ranges of their own, each scaled down by as many steps of 2^16 as bring it below 2^70.
+# A power of two scales a double without rounding it, and its decimal is the shortest that reads
+# back as the same double.
+ORDINARY_BITS = 70
+RANGE_BITS = 16
+
+
+def value_range(v: Column) -> Column:
+    """How many steps a value must be scaled down for an exact sum: 0 for all ordinary money."""
+    steps = F.ceil((F.log2(F.abs(v)) - F.lit(ORDINARY_BITS)) / F.lit(RANGE_BITS))
+    return F.when(F.abs(v) >= F.lit(2.0**ORDINARY_BITS), steps).otherwise(F.lit(0)).cast("int")
+
+
+def _unit(value_range: Column) -> Column:
+    return F.pow(F.lit(2.0), value_range * F.lit(RANGE_BITS))
+
+
+def exact(v: Column | str, value_range: Column | None = None) -> Column:
+    """A value as an exact decimal, for sums that don't depend on row order.
+
+    Without ``value_range``, values beyond the ordinary are null.
+    """
+    v = _col(v)
+    if value_range is not None:
+        return (v / _unit(value_range)).cast(MONEY_DECIMAL)
+    return F.when(F.abs(v) < F.lit(2.0**ORDINARY_BITS), v).cast(MONEY_DECIMAL)
+
 
+def total_of_ranges(parts: Column) -> Column:
+    """The sum as a double from (range, part) structs, added from the largest range down.
 
-def exact_sum(v: Column | str) -> Column:
-    """Sum of money values, exact to six decimals, returned as a double."""
-    return F.sum(exact(v)).cast("double")
+    A sum that no double can hold is given as the largest one of its sign.
+    """
+    total = F.aggregate(
+        F.sort_array(parts, asc=False),
+        F.lit(0.0),
+        lambda sofar, p: sofar + F.coalesce(p["part"].cast("double"), F.lit(0.0)) * _unit(p["range"]),
+    )
+    return F.greatest(F.least(total, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))

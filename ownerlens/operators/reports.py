@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ownerlens.config import ENTITY, INDIVIDUAL
 from ownerlens.functions.classify import transaction_type
-from ownerlens.functions.numbers import exact_sum, transaction_value, unparseable
+from ownerlens.functions.numbers import exact, total_of_ranges, transaction_value, unparseable, value_range
 from ownerlens.functions.text import display_name, display_ticker, missing, squeeze_spaces
 from ownerlens.operators.scoring import TIE_ORDER
+from ownerlens.operators.sums import grouped_totals
 from ownerlens.workspace import materialize
 
 TIER_1 = "Tier 1: Very Strong Public Equity Signal"
@@ -137,20 +138,27 @@ def transaction_type_summary(trans: DataFrame) -> DataFrame:
         transaction_type("trans_code").alias("transaction_type"),
         transaction_value("trans_shares", "trans_pricepershare").alias("v"),
     )
-    return typed.groupBy("transaction_type").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        exact_sum("v").alias("total_value"),
-        F.max("v").alias("max_value"),
+    found = grouped_totals(
+        typed, ("transaction_type",), "v", "total_value", {"transactions": F.lit(1)}, {"max_value": "v"}
     )
+    return found.select("transaction_type", "transactions", "total_value", "max_value")
 
 
 def company_signal_summary(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("company_name", "ticker").agg(
-        F.count(F.lit(1)).alias("owners"),
-        F.count(F.when(F.col("owner_type") == F.lit(INDIVIDUAL), 1)).alias("individuals"),
-        F.max("capacity_signal_score").alias("best_score"),
-        exact_sum("total_reported_transaction_value").alias("total_value"),
-        F.count(F.when(F.col("capacity_tier") == F.lit(TIER_1), 1)).alias("tier1_rows"),
+    found = grouped_totals(
+        scores,
+        ("company_name", "ticker"),
+        "total_reported_transaction_value",
+        "total_value",
+        {
+            "owners": F.lit(1),
+            "individuals": F.when(F.col("owner_type") == F.lit(INDIVIDUAL), 1),
+            "tier1_rows": F.when(F.col("capacity_tier") == F.lit(TIER_1), 1),
+        },
+        {"best_score": "capacity_signal_score"},
+    )
+    return found.select(
+        "company_name", "ticker", "owners", "individuals", "best_score", "total_value", "tier1_rows"
     )
 
 
@@ -227,30 +235,31 @@ def filing_lag(trans: DataFrame, submission: DataFrame) -> DataFrame:
 
 def joint_filing_report(submission: DataFrame, owners: DataFrame, trans: DataFrame) -> DataFrame:
     joint = _count_per_accession(owners, "owner_rows").where(F.col("owner_rows") >= 2)
-    values = trans.groupBy("accession_number").agg(
-        F.sum(transaction_value("trans_shares", "trans_pricepershare").cast("decimal(28,6)")).alias(
-            "__v"
-        )
-    )
-    j = joint.join(values, "accession_number", "left")
-    v = F.coalesce("__v", F.lit(0).cast("decimal(38,6)"))
-    return j.select(
+    valued = trans.select("accession_number", transaction_value("trans_shares", "trans_pricepershare").alias("v"))
+    ranged = valued.withColumn("range", value_range(F.col("v")))
+    parts = ranged.groupBy("accession_number", "range").agg(F.sum(exact("v", F.col("range"))).alias("part"))
+    values = parts.groupBy("accession_number").agg(F.collect_list(F.struct("range", "part")).alias("parts"))
+    copies = F.col("owner_rows").cast("decimal(20,0)")
+    credited = F.transform("parts", lambda p: F.struct(p["range"].alias("range"), (p["part"] * copies).alias("part")))
+    return joint.join(values, "accession_number", "left").select(
         "accession_number",
         "owner_rows",
-        v.cast("double").alias("filing_value"),
-        (v * F.col("owner_rows").cast("decimal(20,0)")).cast("double").alias("credited_value"),
+        F.coalesce(total_of_ranges(F.col("parts")), F.lit(0.0)).alias("filing_value"),
+        F.coalesce(total_of_ranges(credited), F.lit(0.0)).alias("credited_value"),
     )
 
 
 def owner_multi_company(scores: DataFrame) -> DataFrame:
-    return (
-        scores.groupBy("person_name", "owner_type")
-        .agg(
-            F.count(F.lit(1)).alias("companies"),
-            F.max("capacity_signal_score").alias("best_score"),
-            exact_sum("total_reported_transaction_value").alias("total_value"),
-        )
-        .where(F.col("companies") >= 2)
+    found = grouped_totals(
+        scores,
+        ("person_name", "owner_type"),
+        "total_reported_transaction_value",
+        "total_value",
+        {"companies": F.lit(1)},
+        {"best_score": "capacity_signal_score"},
+    )
+    return found.where("companies >= 2").select(
+        "person_name", "owner_type", "companies", "best_score", "total_value"
     )
 
 

@@ -15,23 +15,36 @@ counts and maxima compose, so ``owner_company_rollup`` instead
 4. aggregates to the final groups, scaling each filing's sums by the number
    of owner and submission rows that would have repeated them.
 
+Sums are exact decimals, which hold all ordinary money.  A group with a larger value, a fault in the
+source as a rule, gets no sums at first: ``with_large_values`` adds them up by ranges
+of sizes for those groups alone, so that one such value neither stops nor slows the rest.
+
 ``rollup_joined_rows`` computes the same table from the row-level join and is
 kept for row-level use and as a cross-check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerlens.config import DEFAULT_RULES, MISSING_NAME, MISSING_TICKER, MONEY_DECIMAL, ScoringRules
 from ownerlens.functions.classify import owner_type, role_score, value_buckets
-from ownerlens.functions.numbers import exact, transaction_value
+from ownerlens.functions.numbers import exact, total_of_ranges, transaction_value, value_range
 from ownerlens.functions.text import display_name, display_ticker, missing
 from ownerlens.schemas import KEYS, OPTIONAL_OWNER_COLUMNS, ROLLUP_COLUMNS
 
 BUCKETS = ("open_market_value", "grant_award_value", "option_exercise_value", "gift_value")
 
+# Summed measures of the rollup and the per-filing sums they come from.
+SUMS = {
+    "total_reported_transaction_value": "sum_value",
+    "open_market_transaction_value": "sum_open_market_value",
+    "grant_award_value": "sum_grant_award_value",
+    "option_exercise_value": "sum_option_exercise_value",
+    "gift_value": "sum_gift_value",
+}
+
 
 def _optional(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else None
@@ -72,42 +85,44 @@ def enrich_transactions(trans: DataFrame) -> DataFrame:
     return with_value.select("*", *[c.alias(n) for n, c in buckets.items()])
 
 
-def transactions_per_filing(trans: DataFrame) -> DataFrame:
-    """One row per accession: transaction rows, exact sums, maximum, codes.
+def _valued_transactions(trans: DataFrame) -> DataFrame:
+    value = transaction_value("trans_shares", "trans_pricepershare")
+    return trans.select("accession_number", "trans_code", value.alias("transaction_value"))
+
+
+def _exact_sums() -> list[Column]:
+    """Sums of the rows' ``exact_value``, in all and by bucket.
 
     The value is converted to an exact decimal once per row; the buckets then
     pick that decimal or a decimal zero, so the conversion is not repeated
     for each bucket.
     """
-    value = transaction_value("trans_shares", "trans_pricepershare")
-    valued = trans.select("accession_number", "trans_code", value.alias("transaction_value"))
-    exact_rows = valued.select("*", exact("transaction_value").alias("exact_value"))
-    zero = F.lit(0).cast(MONEY_DECIMAL)
-    buckets = value_buckets("trans_code", F.col("exact_value"), zero)
-    return exact_rows.groupBy("accession_number").agg(
+    buckets = value_buckets("trans_code", F.col("exact_value"), F.lit(0).cast(MONEY_DECIMAL))
+    return [F.sum("exact_value").alias("sum_value"), *[F.sum(buckets[b]).alias(f"sum_{b}") for b in BUCKETS]]
+
+
+def transactions_per_filing(trans: DataFrame) -> DataFrame:
+    """One row per accession: transaction rows, exact sums, maximum, codes.
+
+    Sums leave out values too large for them, which ``large_values`` counts.
+    """
+    rows = _valued_transactions(trans).withColumn("exact_value", exact("transaction_value"))
+    return rows.groupBy("accession_number").agg(
         F.count(F.lit(1)).alias("n_trans"),
-        F.sum("exact_value").alias("sum_value"),
+        F.count(F.when(F.col("exact_value").isNull(), 1)).alias("large_values"),
         F.max("transaction_value").alias("max_value"),
-        *[F.sum(buckets[b]).alias(f"sum_{b}") for b in BUCKETS],
+        *_exact_sums(),
         F.count(F.when(~missing("trans_code"), F.lit(1))).alias("n_codes"),
     )
 
 
-def owner_company_rollup(
-    submission: DataFrame,
-    owners: DataFrame,
-    trans: DataFrame,
-    rules: ScoringRules = DEFAULT_RULES,
-    extra_keys: tuple[str, ...] = (),
+def _grouped_filings(
+    submission: DataFrame, owners: DataFrame, rules: ScoringRules, extra_keys: tuple[str, ...]
 ) -> DataFrame:
-    """One row per (person_name, owner_type, company_name, ticker) with the
-    nine activity measures.
+    """Each filing once in every group it belongs to.
 
-    ``extra_keys`` are submission columns (such as a quarter) added to the
-    grouping; with them, owner rows whose filing has no submission row are
-    left out, since they cannot be placed in a group.
+    ``copies`` says how many joined rows each transaction of the filing would appear in.
     """
-    extra_keys = tuple(extra_keys)
     o = (
         enrich_owners(owners, rules)
         .groupBy("accession_number", "person_name", "owner_type")
@@ -119,51 +134,103 @@ def owner_company_rollup(
         .agg(F.count(F.lit(1)).alias("submission_rows"))
         .withColumnRenamed("accession_number", "s_accession")
     )
-    t = transactions_per_filing(trans).withColumnRenamed("accession_number", "t_accession")
-
     how = "inner" if extra_keys else "left"
-    joined = o.join(s, o["accession_number"].eqNullSafe(s["s_accession"]), how).join(
-        t, o["accession_number"].eqNullSafe(t["t_accession"]), "left"
-    )
-    # How many joined rows each transaction of the filing would appear in.
-    copies = (F.col("owner_rows") * F.coalesce(F.col("submission_rows"), F.lit(1))).cast(
-        "decimal(20,0)"
-    )
-    zero = F.lit(0).cast("decimal(38,6)")
-
-    def scaled(sum_col: str):
-        return copies * F.coalesce(F.col(sum_col), zero)
-
-    prepared = joined.select(
+    return o.join(s, o["accession_number"].eqNullSafe(s["s_accession"]), how).select(
         "accession_number",
         *extra_keys,
         "person_name",
         "owner_type",
         F.coalesce("company_name", F.lit(MISSING_NAME)).alias("company_name"),
         F.coalesce("ticker", F.lit(MISSING_TICKER)).alias("ticker"),
-        scaled("sum_value").alias("total"),
+        "role_score",
+        (F.col("owner_rows") * F.coalesce(F.col("submission_rows"), F.lit(1))).alias("copies"),
+    )
+
+
+def scored_keys(submission: DataFrame, owners: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The keys of the rollup's rows; transactions don't add any."""
+    return _grouped_filings(submission, owners, rules, ()).select(*KEYS).distinct()
+
+
+def _scaled(sum_col: str) -> Column:
+    return F.col("copies").cast("decimal(20,0)") * F.coalesce(F.col(sum_col), F.lit(0).cast("decimal(38,6)"))
+
+
+def owner_company_rollup(
+    submission: DataFrame,
+    owners: DataFrame,
+    trans: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES,
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """One row per (person_name, owner_type, company_name, ticker) with the
+    nine activity measures.
+
+    The sums of a group with a value beyond ordinary money are null until
+    ``with_large_values`` fills them in.
+
+    ``extra_keys`` are submission columns (such as a quarter) added to the
+    grouping; with them, owner rows whose filing has no submission row are
+    left out, since they cannot be placed in a group.
+    """
+    filings = _grouped_filings(submission, owners, rules, tuple(extra_keys))
+    t = transactions_per_filing(trans).withColumnRenamed("accession_number", "t_accession")
+    joined = filings.join(t, filings["accession_number"].eqNullSafe(t["t_accession"]), "left")
+    prepared = joined.select(
+        "accession_number",
+        *extra_keys,
+        *KEYS,
+        *[_scaled(source).alias(source) for source in SUMS.values()],
+        F.coalesce("large_values", F.lit(0)).alias("large_values"),
         F.coalesce("max_value", F.lit(0.0)).alias("max_value"),
-        *[scaled(f"sum_{b}").alias(b) for b in BUCKETS],
-        (
-            F.col("owner_rows")
-            * F.coalesce(F.col("submission_rows"), F.lit(1))
-            * F.coalesce(F.col("n_codes"), F.lit(0))
-        ).alias("codes"),
+        (F.col("copies") * F.coalesce(F.col("n_codes"), F.lit(0))).alias("codes"),
         "role_score",
     )
+    ordinary = F.max("large_values") == 0
     return prepared.groupBy(*extra_keys, *KEYS).agg(
-        F.sum("total").cast("double").alias("total_reported_transaction_value"),
+        *[F.when(ordinary, F.sum(source)).cast("double").alias(name) for name, source in SUMS.items()],
         F.max("max_value").alias("max_transaction_value"),
-        F.sum("open_market_value").cast("double").alias("open_market_transaction_value"),
-        F.sum("grant_award_value").cast("double").alias("grant_award_value"),
-        F.sum("option_exercise_value").cast("double").alias("option_exercise_value"),
-        F.sum("gift_value").cast("double").alias("gift_value"),
         F.sum("codes").cast("long").alias("transaction_count"),
         # Rows are unique per (accession, group) here, so counting non-null
         # accessions counts distinct filings.
         F.count("accession_number").alias("filing_count"),
         F.max("role_score").cast("long").alias("role_score"),
+    ).select(*extra_keys, *ROLLUP_COLUMNS)
+
+
+def with_large_values(
+    rollup: DataFrame,
+    submission: DataFrame,
+    owners: DataFrame,
+    trans: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES,
+    extra_keys: tuple[str, ...] = (),
+) -> DataFrame:
+    """A written ``rollup`` of the same tables with the sums that it lacks.
+
+    Sums are taken for each range of sizes and then added in a fixed order, so they
+    don't depend on the order of rows.  Without such groups the rollup is returned as it is.
+    """
+    keys = [*extra_keys, *KEYS]
+    unsummed = rollup.where(F.col("total_reported_transaction_value").isNull()).select(*keys)
+    if unsummed.isEmpty():
+        return rollup
+    ranged = _valued_transactions(trans).withColumn("range", value_range(F.col("transaction_value")))
+    t = (
+        ranged.withColumn("exact_value", exact("transaction_value", F.col("range")))
+        .groupBy(F.col("accession_number").alias("t_accession"), "range")
+        .agg(*_exact_sums())
+    )
+    filings = _grouped_filings(submission, owners, rules, tuple(extra_keys)).join(unsummed, keys, "left_semi")
+    parts = (
+        filings.join(t, filings["accession_number"].eqNullSafe(t["t_accession"]))
+        .groupBy(*keys, "range")
+        .agg(*[F.sum(_scaled(source)).alias(source) for source in SUMS.values()])
     )
+    ranges = {name: F.collect_list(F.struct("range", F.col(source).alias("part"))) for name, source in SUMS.items()}
+    totals = parts.groupBy(*keys).agg(*[total_of_ranges(r).alias(f"all_{name}") for name, r in ranges.items()])
+    filled = {name: F.coalesce(name, f"all_{name}") for name in SUMS}
+    return rollup.join(totals, keys, "left").withColumns(filled).select(*rollup.columns)
 
 
 def enrich_joined_rows(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -183,15 +250,13 @@ def enrich_joined_rows(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES) -
 
 
 def rollup_joined_rows(joined: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The rollup computed directly from row-level joined rows."""
+    """The rollup computed directly from row-level joined rows; sums as in ``owner_company_rollup``."""
     rows = enrich_joined_rows(joined, rules)
+    ordinary = F.count(F.when(exact("transaction_value").isNull(), 1)) == 0
+    sources = ("transaction_value", *BUCKETS)
     return rows.groupBy(*KEYS).agg(
-        F.sum(exact("transaction_value")).cast("double").alias("total_reported_transaction_value"),
+        *[F.when(ordinary, F.sum(exact(v))).cast("double").alias(name) for name, v in zip(SUMS, sources)],
         F.max("transaction_value").alias("max_transaction_value"),
-        F.sum(exact("open_market_value")).cast("double").alias("open_market_transaction_value"),
-        F.sum(exact("grant_award_value")).cast("double").alias("grant_award_value"),
-        F.sum(exact("option_exercise_value")).cast("double").alias("option_exercise_value"),
-        F.sum(exact("gift_value")).cast("double").alias("gift_value"),
         F.count(F.when(~missing("trans_code"), F.lit(1))).alias("transaction_count"),
         F.countDistinct("accession_number").alias("filing_count"),
         F.max("role_score").cast("long").alias("role_score"),

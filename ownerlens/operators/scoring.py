@@ -13,7 +13,7 @@ from ownerlens.functions.scoring import (
     why_surfaced,
 )
 from ownerlens.operators.ranking import approx_percentile_ranks, percentile_ranks
-from ownerlens.operators.rollup import owner_company_rollup
+from ownerlens.operators.rollup import owner_company_rollup, with_large_values
 from ownerlens.schemas import SCORE_COLUMNS
 from ownerlens.workspace import materialize
 
@@ -48,6 +48,20 @@ def add_scores(ranked: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFr
     )
 
 
+def written_rollup(
+    submission: DataFrame,
+    owners: DataFrame,
+    trans: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES,
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """The rollup with all its sums, written out and read back."""
+    tables = (submission, owners, trans, rules, tuple(by))
+    rollup = materialize(owner_company_rollup(*tables), "rollup")
+    summed = with_large_values(rollup, *tables)
+    return rollup if summed is rollup else materialize(summed, "rollup")
+
+
 def score_owner_companies(
     submission: DataFrame,
     owners: DataFrame,
@@ -63,9 +77,7 @@ def score_owner_companies(
     """
     # Every ranking branch reads the rollup, each needing different columns,
     # so Spark could not share one computation of it: write it once.
-    rollup = materialize(
-        owner_company_rollup(submission, owners, trans, rules, extra_keys=tuple(by)), "rollup"
-    )
+    rollup = written_rollup(submission, owners, trans, rules, by)
     if approximate:
         ranked = approx_percentile_ranks(rollup)
     else:

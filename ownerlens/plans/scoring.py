@@ -22,19 +22,21 @@ from ownerlens.functions.classify import transaction_type as transaction_type_of
 from ownerlens.functions.classify import value_buckets as value_buckets_of
 from ownerlens.functions.numbers import lenient_number as lenient_number_of
 from ownerlens.functions.numbers import transaction_value as transaction_value_of
+from ownerlens.functions.scoring import entity_adjustment as entity_adjustment_of
+from ownerlens.functions.scoring import why_surfaced as why_surfaced_of
 from ownerlens.functions.text import display_name, display_ticker, missing
 from ownerlens.operators import joins
 from ownerlens.plans import sqlparts as sql
 from ownerlens.operators.ranking import percentile_ranks as rank_percentiles
-from ownerlens.operators.rollup import owner_company_rollup as rollup_of
+from ownerlens.operators.rollup import scored_keys
 from ownerlens.operators.scoring import (
-    materialize,
     rank_records as rank_records_of,
     score_owner_companies,
     top_records as top_records_of,
     write_scores_table,
+    written_rollup,
 )
-from ownerlens.schemas import KEYS, PERCENTILES, ROLLUP_COLUMNS, SCORE_COLUMNS, SCORES, nullable
+from ownerlens.schemas import KEYS, PERCENTILES, SCORE_COLUMNS, SCORES, nullable
 from ownerlens.sources.tables import read_filing_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -51,6 +53,11 @@ def scores(spark: SparkSession, tables_dir: str, rules: ScoringRules = DEFAULT_R
     return score_owner_companies(t.submission, t.reporting_owner, t.nonderiv_trans, rules)
 
 
+def _rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_filing_tables(spark, tables_dir)
+    return written_rollup(t.submission, t.reporting_owner, t.nonderiv_trans)
+
+
 def report_scores(scored: DataFrame, k: int = 20) -> None:
     """Log the top rows and the owner-type and tier counts of a scores table."""
     for row in top_records_of(scored, k).collect():
@@ -99,14 +106,11 @@ def join_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def owner_company_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_filing_tables(spark, tables_dir)
-    return rollup_of(t.submission, t.reporting_owner, t.nonderiv_trans).select(*ROLLUP_COLUMNS)
+    return _rollup(spark, tables_dir)
 
 
 def percentile_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = read_filing_tables(spark, tables_dir)
-    rollup = materialize(rollup_of(t.submission, t.reporting_owner, t.nonderiv_trans), "rollup")
-    return rank_percentiles(rollup).select(*KEYS, *PERCENTILES)
+    return rank_percentiles(_rollup(spark, tables_dir)).select(*KEYS, *PERCENTILES)
 
 
 def capacity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,11 +122,24 @@ def capacity_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def why_surfaced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores(spark, tables_dir).select(*KEYS, "why_surfaced")
+    """Why each row is listed, which takes its measures but no ranks."""
+    measures = (
+        "owner_type", "total_reported_transaction_value", "max_transaction_value",
+        "open_market_transaction_value", "role_score", "filing_count",
+    )
+    return _rollup(spark, tables_dir).select(*KEYS, why_surfaced_of(*map(F.col, measures)).alias("why_surfaced"))
+
+
+def _owner_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keys of all scored rows; no transaction is read for them."""
+    owners = read_table(spark, tables_dir, "reporting_owner")
+    submission = read_table(spark, tables_dir, "submission")
+    return scored_keys(submission, owners)
 
 
 def entity_adjustment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scores(spark, tables_dir).select(*KEYS, "owner_type_adjustment")
+    adjustment = entity_adjustment_of(F.col("owner_type")).alias("owner_type_adjustment")
+    return _owner_companies(spark, tables_dir).select(*KEYS, adjustment)
 
 
 def rank_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +152,7 @@ def top_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def owner_type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
-        scores(spark, tables_dir)
+        _owner_companies(spark, tables_dir)
         .groupBy("owner_type")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.desc("count"), "owner_type")

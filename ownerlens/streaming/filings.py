@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ownerlens import workspace
-from ownerlens.functions.numbers import exact, transaction_value
+from ownerlens.functions.numbers import exact, total_of_ranges, transaction_value, value_range
 from ownerlens.operators.reports import parse_filing_date
 from ownerlens.operators.scoring import score_owner_companies, write_scores_table
 from ownerlens.plans import sqlparts as sql
@@ -118,10 +118,12 @@ def stream_filing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filing_values(trans: DataFrame) -> DataFrame:
+    """Counts, exact sums and maxima per filing and range of value sizes (almost always one)."""
     v = transaction_value("trans_shares", "trans_pricepershare")
-    return trans.select("accession_number", v.alias("v")).groupBy("accession_number").agg(
+    valued = trans.select("accession_number", v.alias("v")).withColumn("range", value_range(F.col("v")))
+    return valued.groupBy("accession_number", "range").agg(
         F.count(F.lit(1)).alias("transactions"),
-        F.sum(exact("v")).alias("total_exact"),
+        F.sum(exact("v", F.col("range"))).alias("part"),
         F.max("v").alias("max_value"),
     )
 
@@ -129,26 +131,26 @@ def filing_values(trans: DataFrame) -> DataFrame:
 VALUES_SCHEMA = T.StructType(
     [
         T.StructField("accession_number", T.StringType()),
+        T.StructField("range", T.IntegerType()),
         T.StructField("transactions", T.LongType()),
-        T.StructField("total_exact", T.DecimalType(38, 6)),
+        T.StructField("part", T.DecimalType(38, 6)),
         T.StructField("max_value", T.DoubleType()),
     ]
 )
 
 
 def stream_filing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _state_dir(spark, "filing_values", tables_dir)
+    root = _state_dir(spark, "filing_value_ranges", tables_dir)
     out = f"{root}/out"
     _run(filing_values(read_stream(spark, tables_dir, "nonderiv_trans")), "update", _batch_writer(out), f"{root}/checkpoint")
     updates = _read_batches(spark, out, VALUES_SCHEMA)
-    latest = updates.groupBy("accession_number").agg(
-        F.max_by(F.struct("transactions", "total_exact", "max_value"), "batch_id").alias("s")
+    latest = updates.groupBy("accession_number", "range").agg(
+        F.max_by(F.struct("transactions", "part", "max_value"), "batch_id").alias("s")
     )
-    return latest.select(
-        "accession_number",
-        F.col("s.transactions").alias("transactions"),
-        F.col("s.total_exact").cast("double").alias("total_value"),
-        F.col("s.max_value").alias("max_value"),
+    return latest.groupBy("accession_number").agg(
+        F.sum("s.transactions").alias("transactions"),
+        total_of_ranges(F.collect_list(F.struct("range", F.col("s.part").alias("part")))).alias("total_value"),
+        F.max("s.max_value").alias("max_value"),
     )
 
 
