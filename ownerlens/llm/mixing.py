@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ownerlens.llm.documents import ROW, read_documents, with_row_ids
+from ownerlens.llm.documents import read_documents, with_row_ids
 from ownerlens.llm.ordering import numbered
 from ownerlens.workspace import materialize
 
@@ -113,20 +113,25 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: one row for each time a document is taken, all columns kept.
+    """The documents of the mix: one row for each time a document is taken, with its own columns.
 
     The document that a source takes in part gives its first words in that row.  Rows that
-    repeat a doc_id or have none are documents of their own.
+    repeat a doc_id or have none are documents of their own; null and empty texts have no words
+    to take.  Columns may have any name.
     """
-    named = with_row_ids(docs)
-    taken = mix_sources(named, row_col=ROW).where("taken > 0").select(ROW, "size", "taken")
+    named, row = with_row_ids(docs)
+    taken = mix_sources(named, row_col=row).where("taken > 0").select(F.col(row).alias("row"), "size", "taken")
     taken = materialize(taken, "taken-documents")
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    rows = named.join(taken, ROW).withColumn("time", F.explode(F.sequence(F.lit(1), times)))
+    # One column holds the document's own, so that none can clash with those added here.
+    columns = [c for c in docs.columns if c != row]
+    whole = named.select(F.col(row).alias("row"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"))
+    rows = whole.join(taken, "row").withColumn("time", F.explode(F.sequence(F.lit(1), times)))
     words = (F.col("taken") - (F.col("time") - 1) * F.col("size")).cast("int")
-    part = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", r"[ \t-\r]+", " ")), " "), 1, words), " ")
-    text = F.when(words < F.col("size"), part).otherwise(F.col("text"))
-    return rows.withColumn("text", text).select(docs.columns)
+    text = F.col("doc")["text"]
+    part = F.array_join(F.slice(F.split(F.trim(F.regexp_replace(text, r"[ \t-\r]+", " ")), " "), 1, words), " ")
+    taken_text = F.when(words < F.col("size"), part).otherwise(text)
+    return rows.select(*[(taken_text if c == "text" else F.col("doc")[c]).alias(c) for c in columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,12 +27,12 @@ from ownerlens.llm.textbytes import text_slices
 CAPACITY = 2048
 CRUMB = 64
 END_ID = 1
-# Chunks of text whose ids a worker remembers; above it, it starts afresh.
+# Chunks of text whose ids a worker remembers; above it, it forgets the half that it met least.
 REMEMBERED = 250_000
 # Chunks encoded at once; the tokenizer's answer takes far more memory than the ids.
 LEARNED_AT_ONCE = 2048
 # Bytes of text cut into chunks at once.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 21
 
 
 class ChunkEncoder:
@@ -44,16 +44,29 @@ class ChunkEncoder:
     """
 
     def __init__(self, path: str):
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.path = path
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
         self.places: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
+        # How often each chunk was met, later meetings counting more.
+        self.met = np.zeros(1 << 16, np.float32)
+
+    def _forget(self) -> None:
+        have = len(self.places)
+        keep = np.sort(np.argpartition(self.met[:have], have // 2)[have // 2 :])
+        begin = np.where(keep > 0, self.ends[keep - 1], 0)
+        counts = self.ends[keep] - begin
+        ends = np.cumsum(counts)
+        ids = self.ids[np.repeat(begin - ends + counts, counts) + np.arange(ends[-1])]
+        self.ids[: len(ids)], self.ends[: len(keep)] = ids, ends
+        self.met[: len(keep)] = self.met[keep] / 2
+        chunks = list(self.places)
+        self.places = {chunks[i]: at for at, i in enumerate(keep.tolist())}
 
     def _learn(self, chunks: list[str]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
@@ -62,9 +75,11 @@ class ChunkEncoder:
         ends = start + np.cumsum([len(x) for x in found])
         while len(self.ends) < have + len(chunks):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            self.met = np.concatenate([self.met, np.zeros_like(self.met)])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[have : have + len(chunks)] = ends
+        self.met[have : have + len(chunks)] = 0
         self.ids[start : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, ends[-1] - start)
         self.places.update(zip(chunks, range(have, have + len(chunks))))
 
@@ -75,13 +90,14 @@ class ChunkEncoder:
         texts = pc.replace_substring_regex(texts, r"([A-Za-z0-9])([.,!?;:#$%&*]+)(\s|$)", r"\1 \2\3")
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > REMEMBERED:
-            self.clear()
+            self._forget()
         new = [c for c in distinct if c not in self.places]
         for at in range(0, len(new), LEARNED_AT_ONCE):
             self._learn(new[at : at + LEARNED_AT_ONCE])
         place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        self.met[place] += 1
         place = place[coded.indices.to_numpy(zero_copy_only=False)]
         begin = np.where(place > 0, self.ends[place - 1], 0)
         counts = self.ends[place] - begin
