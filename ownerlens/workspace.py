@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_FOLDERS: dict[str, str] = {}
 
 # Version of the folder layout; bump when stored tables change shape.
-LAYOUT = "v2"
+LAYOUT = "v3"
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
