@@ -50,7 +50,9 @@ def _optional(df: DataFrame, name: str):
     return F.col(name) if name in df.columns else None
 
 
-def enrich_owners(owners: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+def enrich_owners(
+    owners: DataFrame, rules: ScoringRules = DEFAULT_RULES, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Owner rows with person_name, owner_type and role_score.
 
     Classifying owners before the transaction join runs each classifier once
@@ -59,6 +61,7 @@ def enrich_owners(owners: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> Dat
     rel, title, txt = (_optional(owners, c) for c in OPTIONAL_OWNER_COLUMNS)
     named = owners.select(
         "accession_number",
+        *extra_keys,
         display_name("rptownername").alias("person_name"),
         role_score(rel, title, txt, rules).alias("role_score"),
     )
@@ -123,18 +126,20 @@ def _grouped_filings(
 
     ``copies`` says how many joined rows each transaction of the filing would appear in.
     """
+    owner_keys = tuple(k for k in extra_keys if k in owners.columns)
+    filing_keys = tuple(k for k in extra_keys if k not in owner_keys)
     o = (
-        enrich_owners(owners, rules)
-        .groupBy("accession_number", "person_name", "owner_type")
+        enrich_owners(owners, rules, owner_keys)
+        .groupBy("accession_number", *owner_keys, "person_name", "owner_type")
         .agg(F.count(F.lit(1)).alias("owner_rows"), F.max("role_score").alias("role_score"))
     )
     s = (
-        enrich_submissions(submission, extra_keys)
-        .groupBy("accession_number", *extra_keys, "company_name", "ticker")
+        enrich_submissions(submission, filing_keys)
+        .groupBy("accession_number", *filing_keys, "company_name", "ticker")
         .agg(F.count(F.lit(1)).alias("submission_rows"))
         .withColumnRenamed("accession_number", "s_accession")
     )
-    how = "inner" if extra_keys else "left"
+    how = "inner" if filing_keys else "left"
     return o.join(s, o["accession_number"].eqNullSafe(s["s_accession"]), how).select(
         "accession_number",
         *extra_keys,
@@ -169,9 +174,9 @@ def owner_company_rollup(
     The sums of a group with a value beyond ordinary money are null until
     ``with_large_values`` fills them in.
 
-    ``extra_keys`` are submission columns (such as a quarter) added to the
-    grouping; with them, owner rows whose filing has no submission row are
-    left out, since they cannot be placed in a group.
+    ``extra_keys`` are columns (such as a quarter) added to the grouping.  They are the
+    owners' where those have them.  Otherwise they are the submissions', and owner rows whose
+    filing has no submission row are left out, since they cannot be placed in a group.
     """
     filings = _grouped_filings(submission, owners, rules, tuple(extra_keys))
     t = transactions_per_filing(trans).withColumnRenamed("accession_number", "t_accession")

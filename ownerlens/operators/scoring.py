@@ -72,7 +72,7 @@ def score_owner_companies(
 ) -> DataFrame:
     """The scores table (unordered): rollup, percentiles, score, tier, why.
 
-    With ``by`` (submission columns such as a quarter), each group is scored
+    With ``by`` (columns such as a quarter, see ``owner_company_rollup``), each group is scored
     as its own population in the same pass.
     """
     # Every ranking branch reads the rollup, each needing different columns,

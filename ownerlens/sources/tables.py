@@ -76,24 +76,36 @@ def read_filing_tables(spark: SparkSession, tables_dir: str) -> FilingTables:
     )
 
 
-def read_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered archive files: path, modification time, length, bytes."""
-    stored = spark.read.parquet(table_path(tables_dir, "filing_archives"))
-    check_columns(stored, "filing_archives", ("path", "content"))
+def read_archives(spark: SparkSession, tables_dir: str, name: str = "filing_archives") -> DataFrame:
+    """The delivered archive files: path, modification time, length, bytes, and quarter if stored."""
+    stored = spark.read.parquet(table_path(tables_dir, name))
+    check_columns(stored, name, ("path", "content"))
+    quarter = ["quarter"] if "quarter" in stored.columns else []
     return stored.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILING_ARCHIVES.fields]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in FILING_ARCHIVES.fields], *quarter
     )
 
 
-def read_archive_files(spark: SparkSession, glob: str) -> DataFrame:
-    """Archive files straight from storage, in the same shape as the table.
+# A quarter in a path, such as 2026Q1, 2026q1 or 2026-q1.
+QUARTER_IN_PATH = r"([0-9]{4})[-_]?[qQ]([1-4])(?![0-9])"
 
-    Uses the ``binaryFile`` source; each file is one row, so parallelism comes
-    from the number of archives.
+
+def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All ZIP files below a folder in storage, in the same shape as the table.
+
+    ``quarter`` is the last one named in a file's path, null without any.  Each file is one row, so
+    parallelism comes from the number of archives.  Spark reads files of up to 2 GiB this way.
     """
-    return (
+    files = (
         spark.read.format("binaryFile")
-        .load(glob)
-        .select("path", "modificationTime", "length", "content")
-        .withColumnRenamed("modificationTime", "modification_time")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.[zZ][iI][pP]")
+        .load(folder)
+    )
+    named = F.element_at(F.regexp_extract_all("path", F.lit(QUARTER_IN_PATH), F.lit(0)), -1)
+    quarter = F.regexp_replace(F.upper(named), "[-_]", "")
+    found = F.size(F.regexp_extract_all("path", F.lit(QUARTER_IN_PATH), F.lit(0))) > 0
+    return files.select(
+        "path", F.col("modificationTime").alias("modification_time"), "length", "content",
+        F.when(found, quarter).alias("quarter"),
     )
