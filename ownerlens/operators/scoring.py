@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownerlens.config import DEFAULT_RULES, ScoringRules
@@ -90,10 +90,11 @@ TIE_ORDER = ("person_name", "company_name", "ticker")
 
 def best_first(scores: DataFrame) -> DataFrame:
     """Scores ordered best first; ties by person, company, ticker ascending."""
-    return scores.orderBy(F.col("capacity_signal_score").desc(), *[F.col(c).asc() for c in TIE_ORDER])
+    return scores.orderBy(*best_first_columns())
 
 
-def _order_columns():
+def best_first_columns() -> list[Column]:
+    """Sort order of scored rows: strongest first, then by name, company and ticker."""
     return [F.col("capacity_signal_score").desc(), *[F.col(c).asc() for c in TIE_ORDER]]
 
 
@@ -112,8 +113,8 @@ def rank_records(scores: DataFrame) -> DataFrame:
     keyed = scores.select(
         "person_name", "owner_type", "company_name", "ticker", "capacity_signal_score"
     )
-    ordered = keyed.repartitionByRange(parts, *_order_columns()).sortWithinPartitions(
-        *_order_columns()
+    ordered = keyed.repartitionByRange(parts, *best_first_columns()).sortWithinPartitions(
+        *best_first_columns()
     )
     pid = F.spark_partition_id().cast("long")
     local = F.monotonically_increasing_id() - F.shiftleft(pid, 33)
@@ -142,7 +143,7 @@ def top_records(scores: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best rows with all columns and their position (top-k sort)."""
     top = best_first(scores).limit(k)
     # At most k rows reach this window.
-    w = Window.orderBy(*_order_columns())
+    w = Window.orderBy(*best_first_columns())
     return top.withColumn("position", F.row_number().over(w).cast("long"))
 
 

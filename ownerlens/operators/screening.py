@@ -22,6 +22,18 @@ LABEL_SEPARATOR = " — "
 DEFAULT_MIN_SCORE = 50.0
 
 
+def selected(owner_types: Iterable[str], tiers: Iterable[str], min_score: float) -> Column:
+    """True where owner type and tier are among those chosen and the score reaches the minimum."""
+    owner_types, tiers = list(owner_types), list(tiers)
+    if not owner_types or not tiers:
+        return F.lit(False)
+    return (
+        F.col("owner_type").isin(*owner_types)
+        & F.col("capacity_tier").isin(*tiers)
+        & (F.col("capacity_signal_score") >= F.lit(float(min_score)))
+    )
+
+
 def screen_filter(
     scores: DataFrame,
     owner_types: Iterable[str],
@@ -30,14 +42,7 @@ def screen_filter(
 ) -> DataFrame:
     """Rows whose owner type and tier are selected and whose score reaches the
     minimum.  An empty selection keeps no row."""
-    owner_types, tiers = list(owner_types), list(tiers)
-    if not owner_types or not tiers:
-        return scores.where(F.lit(False))
-    return scores.where(
-        F.col("owner_type").isin(*owner_types)
-        & F.col("capacity_tier").isin(*tiers)
-        & (F.col("capacity_signal_score") >= F.lit(float(min_score)))
-    )
+    return scores.where(selected(owner_types, tiers, min_score))
 
 
 def any_individual(scores: DataFrame) -> Column:
@@ -65,17 +70,22 @@ def search_pattern(term: str) -> str:
     return "(?iu)" + term
 
 
+def matches(name: str = "", company: str = "", ticker: str = "") -> Column:
+    """True where every non-empty term matches its column (see ``text_search``)."""
+    found = F.lit(True)
+    for term, column in ((name, "person_name"), (company, "company_name"), (ticker, "ticker")):
+        if term:
+            found = found & F.coalesce(F.col(column).rlike(search_pattern(term)), F.lit(False))
+    return found
+
+
 def text_search(
     scores: DataFrame, name: str = "", company: str = "", ticker: str = ""
 ) -> DataFrame:
     """Rows where every non-empty term matches its column as a regular
     expression anywhere in the text, ignoring case.  A missing value never
     matches; an invalid pattern raises an error."""
-    out = scores
-    for term, column in ((name, "person_name"), (company, "company_name"), (ticker, "ticker")):
-        if term:
-            out = out.where(F.coalesce(F.col(column).rlike(search_pattern(term)), F.lit(False)))
-    return out
+    return scores.where(matches(name, company, ticker))
 
 
 def display_projection(scores: DataFrame) -> DataFrame:

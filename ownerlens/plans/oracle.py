@@ -8,7 +8,7 @@ no statement.
 
 from __future__ import annotations
 
-from ownerlens.plans import history, reports, scoring, screening
+from ownerlens.plans import history, holdings, reports, scoring, screening
 from ownerlens.streaming import filings
 
 
@@ -48,6 +48,8 @@ def duckdb_sql() -> dict[str, str]:
         "write_scores_csv": screening.WRITE_SCORES_CSV_SQL,
         "scan_scores_csv": screening.SCAN_SCORES_CSV_SQL,
         "screening_session": screening.SCREENING_SESSION_SQL,
+        "saved_screens": screening.SAVED_SCREENS_SQL,
+        "reported_holdings": holdings.REPORTED_HOLDINGS_SQL,
         "filings_without_owner": reports.FILINGS_WITHOUT_OWNER_SQL,
         "orphan_transactions": reports.ORPHAN_TRANSACTIONS_SQL,
         "filings_without_submission": reports.FILINGS_WITHOUT_SUBMISSION_SQL,

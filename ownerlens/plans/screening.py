@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ownerlens import workspace
 from ownerlens.operators import screening as ops
+from ownerlens.operators.saved_screens import ALL_TIERS, Screen, screened_rows
 from ownerlens.operators.scoring import best_first
 from ownerlens.plans import sqlparts as sql
 from ownerlens.plans.scoring import score_filings, scores, tables_key
-from ownerlens.schemas import DISPLAY_COLUMNS, SCORE_COLUMNS
+from ownerlens.schemas import DISPLAY_COLUMNS, KEYS, SCORE_COLUMNS
 from ownerlens.sources import csv_io
 
 ENTITY_ONLY = ("Entity",)
@@ -117,6 +118,20 @@ def screening_session(
     )
 
 
+# Screens of a research desk: people to approach, funds and trusts, and companies to watch.
+SAVED_SCREENS = (
+    Screen("people", ("Individual",), TOP_TIERS, 70.0),
+    Screen("funds", ENTITY_ONLY, min_score=50.0, person="fund|trust"),
+    Screen("watch", tiers=(ALL_TIERS[2],), min_score=60.0, company="inc"),
+)
+
+
+def saved_screens(spark: SparkSession, tables_dir: str, screens=SAVED_SCREENS) -> DataFrame:
+    """The rows that each saved screen keeps, numbered best first."""
+    found = screened_rows(scores(spark, tables_dir), screens)
+    return found.select("screen", "position", *KEYS, "capacity_signal_score", "capacity_tier")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return.
 
@@ -182,3 +197,17 @@ SCREENING_SESSION_SQL = sql.with_scores(
     sql.DEFAULT_SCREEN_CTE,
     "kept AS (SELECT * FROM default_screen WHERE regexp_matches(person_name, '(?i)mc'))",
 )
+
+_SCREEN_CONDITIONS = {
+    "people": "owner_type = 'Individual' AND capacity_tier[:6] IN ('Tier 1', 'Tier 2') AND capacity_signal_score >= 70",
+    "funds": "owner_type = 'Entity' AND capacity_signal_score >= 50 AND regexp_matches(person_name, '(?i)fund|trust')",
+    "watch": "capacity_tier[:6] = 'Tier 3' AND capacity_signal_score >= 60 AND regexp_matches(company_name, '(?i)inc')",
+}
+SAVED_SCREENS_SQL = sql.with_scores(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS screen, row_number() OVER (ORDER BY capacity_signal_score DESC, person_name, "
+        "company_name, ticker) AS position, person_name, owner_type, company_name, ticker, capacity_signal_score, "
+        f"capacity_tier FROM scores WHERE {condition}"
+        for name, condition in _SCREEN_CONDITIONS.items()
+    )
+)

@@ -10,11 +10,11 @@ from __future__ import annotations
 import pytest
 
 from compare import duckdb_frame, mismatches
-from ownerlens.plans import history, reports, scoring, screening
+from ownerlens.plans import history, holdings, reports, scoring, screening
 from ownerlens.plans.oracle import duckdb_sql
 from ownerlens.streaming import filings
 
-MODULES = (scoring, screening, reports, history, filings)
+MODULES = (scoring, screening, reports, history, holdings, filings)
 
 
 def job(name: str):
@@ -47,6 +47,8 @@ CORE = (
     "duplicate_row_report",
     "filing_fanout",
     "stream_filing_values",
+    "saved_screens",
+    "reported_holdings",
 )
 
 
