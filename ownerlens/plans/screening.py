@@ -126,6 +126,13 @@ SAVED_SCREENS = (
 )
 
 
+def export_screens(scored: DataFrame, screens, path: str) -> None:
+    """Write each screen's rows, all score columns, as CSV in the folder ``path``/screen=NAME, best first."""
+    rows = screened_rows(scored, screens).select("screen", "position", *SCORE_COLUMNS)
+    ordered = rows.repartitionByRange("screen", "position").sortWithinPartitions("screen", "position")
+    ordered.drop("position").write.mode("overwrite").partitionBy("screen").options(**csv_io.WRITE_OPTIONS).csv(path)
+
+
 def saved_screens(spark: SparkSession, tables_dir: str, screens=SAVED_SCREENS) -> DataFrame:
     """The rows that each saved screen keeps, numbered best first."""
     found = screened_rows(scores(spark, tables_dir), screens)
