@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ownerlens import workspace
 from ownerlens.operators import screening as ops
+from ownerlens.operators.choice_metrics import choice_metrics, score_summaries
 from ownerlens.operators.saved_screens import ALL_TIERS, Screen, screened_rows
 from ownerlens.operators.scoring import best_first
 from ownerlens.plans import sqlparts as sql
@@ -139,6 +140,11 @@ def saved_screens(spark: SparkSession, tables_dir: str, screens=SAVED_SCREENS) -
     return found.select("screen", "position", *KEYS, "capacity_signal_score", "capacity_tier")
 
 
+def screen_choice_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary figures of every choice that the screen offers."""
+    return choice_metrics(workspace.materialize(score_summaries(scores(spark, tables_dir)), "score-summaries"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return.
 
