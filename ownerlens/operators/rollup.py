@@ -119,27 +119,45 @@ def transactions_per_filing(trans: DataFrame) -> DataFrame:
     )
 
 
-def _grouped_filings(
-    submission: DataFrame, owners: DataFrame, rules: ScoringRules, extra_keys: tuple[str, ...]
-) -> DataFrame:
-    """Each filing once in every group it belongs to.
+def transactions_per_range(trans: DataFrame) -> DataFrame:
+    """Like ``transactions_per_filing``, but a row for each range of value sizes, and all sums exact."""
+    ranged = _valued_transactions(trans).withColumn("range", value_range(F.col("transaction_value")))
+    return ranged.withColumn("exact_value", exact("transaction_value", F.col("range"))).groupBy(
+        "accession_number", "range"
+    ).agg(
+        F.count(F.lit(1)).alias("n_trans"),
+        F.max("transaction_value").alias("max_value"),
+        *_exact_sums(),
+        F.count(F.when(~missing("trans_code"), F.lit(1))).alias("n_codes"),
+    )
 
-    ``copies`` says how many joined rows each transaction of the filing would appear in.
-    """
-    owner_keys = tuple(k for k in extra_keys if k in owners.columns)
-    filing_keys = tuple(k for k in extra_keys if k not in owner_keys)
-    o = (
-        enrich_owners(owners, rules, owner_keys)
-        .groupBy("accession_number", *owner_keys, "person_name", "owner_type")
+
+def owners_per_filing(
+    owners: DataFrame, rules: ScoringRules = DEFAULT_RULES, extra_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per accession and owner, with how many rows they have."""
+    return (
+        enrich_owners(owners, rules, extra_keys)
+        .groupBy("accession_number", *extra_keys, "person_name", "owner_type")
         .agg(F.count(F.lit(1)).alias("owner_rows"), F.max("role_score").alias("role_score"))
     )
-    s = (
-        enrich_submissions(submission, filing_keys)
-        .groupBy("accession_number", *filing_keys, "company_name", "ticker")
+
+
+def companies_per_filing(submission: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per accession and company, with how many rows they have."""
+    return (
+        enrich_submissions(submission, extra_keys)
+        .groupBy("accession_number", *extra_keys, "company_name", "ticker")
         .agg(F.count(F.lit(1)).alias("submission_rows"))
-        .withColumnRenamed("accession_number", "s_accession")
     )
-    how = "inner" if filing_keys else "left"
+
+
+def filings_in_groups(o: DataFrame, s: DataFrame, extra_keys: tuple[str, ...] = (), how: str = "left") -> DataFrame:
+    """Each filing once in every group it belongs to, from its owners and companies.
+
+    ``copies`` says how many joined rows each transaction of the filing would appear in.
+    """
+    s = s.withColumnRenamed("accession_number", "s_accession")
     return o.join(s, o["accession_number"].eqNullSafe(s["s_accession"]), how).select(
         "accession_number",
         *extra_keys,
@@ -152,6 +170,19 @@ def _grouped_filings(
     )
 
 
+def _grouped_filings(
+    submission: DataFrame, owners: DataFrame, rules: ScoringRules, extra_keys: tuple[str, ...]
+) -> DataFrame:
+    owner_keys = tuple(k for k in extra_keys if k in owners.columns)
+    filing_keys = tuple(k for k in extra_keys if k not in owner_keys)
+    return filings_in_groups(
+        owners_per_filing(owners, rules, owner_keys),
+        companies_per_filing(submission, filing_keys),
+        extra_keys,
+        "inner" if filing_keys else "left",
+    )
+
+
 def scored_keys(submission: DataFrame, owners: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """The keys of the rollup's rows; transactions don't add any."""
     return _grouped_filings(submission, owners, rules, ()).select(*KEYS).distinct()
@@ -179,7 +210,12 @@ def owner_company_rollup(
     filing has no submission row are left out, since they cannot be placed in a group.
     """
     filings = _grouped_filings(submission, owners, rules, tuple(extra_keys))
-    t = transactions_per_filing(trans).withColumnRenamed("accession_number", "t_accession")
+    return rollup_filings(filings, transactions_per_filing(trans), tuple(extra_keys))
+
+
+def rollup_filings(filings: DataFrame, t: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """The rollup from ``filings_in_groups`` and ``transactions_per_filing``."""
+    t = t.withColumnRenamed("accession_number", "t_accession")
     joined = filings.join(t, filings["accession_number"].eqNullSafe(t["t_accession"]), "left")
     prepared = joined.select(
         "accession_number",
@@ -216,17 +252,18 @@ def with_large_values(
     Sums are taken for each range of sizes and then added in a fixed order, so they
     don't depend on the order of rows.  Without such groups the rollup is returned as it is.
     """
+    filings = _grouped_filings(submission, owners, rules, tuple(extra_keys))
+    return fill_large_sums(rollup, filings, transactions_per_range(trans), tuple(extra_keys))
+
+
+def fill_large_sums(rollup: DataFrame, filings: DataFrame, t: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """``with_large_values`` from ``filings_in_groups`` and ``transactions_per_range``."""
     keys = [*extra_keys, *KEYS]
     unsummed = rollup.where(F.col("total_reported_transaction_value").isNull()).select(*keys)
     if unsummed.isEmpty():
         return rollup
-    ranged = _valued_transactions(trans).withColumn("range", value_range(F.col("transaction_value")))
-    t = (
-        ranged.withColumn("exact_value", exact("transaction_value", F.col("range")))
-        .groupBy(F.col("accession_number").alias("t_accession"), "range")
-        .agg(*_exact_sums())
-    )
-    filings = _grouped_filings(submission, owners, rules, tuple(extra_keys)).join(unsummed, keys, "left_semi")
+    t = t.select(F.col("accession_number").alias("t_accession"), "range", *SUMS.values())
+    filings = filings.join(unsummed, keys, "left_semi")
     parts = (
         filings.join(t, filings["accession_number"].eqNullSafe(t["t_accession"]))
         .groupBy(*keys, "range")

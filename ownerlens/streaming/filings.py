@@ -16,9 +16,10 @@ overwritten: rows are neither lost nor counted twice.
 * ``stream_late_acceptances`` - filings accepted on a later UTC date than
   their stated filing date, each emitted once (streaming deduplication on the
   accession; only late filings enter the state).
-* ``stream_scores_refresh`` - lands new rows of all three tables and, in the
-  same batch, rescores the whole population seen so far, publishing each
-  complete scores version by appending it to a publication log.
+* ``stream_scores_refresh`` - adds new rows of all three tables to stored counts
+  and sums per filing and, in the same batch, scores the whole population seen
+  so far from those, publishing each complete scores version by appending it to a
+  publication log.  No raw row is read twice.
 """
 
 from __future__ import annotations
@@ -33,11 +34,15 @@ from pyspark.sql.utils import AnalysisException
 from ownerlens import workspace
 from ownerlens.functions.numbers import exact, total_of_ranges, transaction_value, value_range
 from ownerlens.operators.reports import parse_filing_date
-from ownerlens.operators.scoring import score_owner_companies, write_scores_table
+from ownerlens.operators.score_state import ScoreState
+from ownerlens.operators.scoring import write_scores_table
 from ownerlens.plans import sqlparts as sql
 from ownerlens.plans.scoring import tables_key
 from ownerlens.schemas import SCORES, TABLE_SCHEMAS, nullable
 
+# Stored batches are merged into one when there are this many.
+MERGED_BATCHES = 64
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -215,29 +220,27 @@ def tagged_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class ScoresRefresher:
-    """foreachBatch sink: land the batch, rescore everything, publish."""
+    """foreachBatch sink: add the batch to the stored counts and sums, score from those, publish.
+
+    A batch that is delivered again after a stop replaces what it had stored.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.landing = f"{root}/landing"
+        self.state = ScoreState(spark, f"{root}/state")
         self.versions = f"{root}/scores"
         self.log = f"{root}/published"
 
-    def landed(self, table: str) -> DataFrame:
-        schema = T.StructType(
-            [T.StructField("table_name", T.StringType())] + _union_columns()
-            + [T.StructField("batch_id", T.LongType())]
-        )
-        rows = self.spark.read.schema(schema).parquet(self.landing)
-        return rows.where(F.col("table_name") == table).select(*TABLE_SCHEMAS[table].fieldNames())
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.landing}/batch_id={batch_id}")
-        scored = score_owner_companies(
-            self.landed("submission"), self.landed("reporting_owner"), self.landed("nonderiv_trans")
-        )
+        tables = [
+            batch.where(F.col("table_name") == t).select(*TABLE_SCHEMAS[t].fieldNames()) for t in FILING_TABLES
+        ]
+        self.state.add(str(batch_id), *tables)
+        earlier = sorted(self.state.deliveries() - {str(batch_id)})
+        if len(earlier) >= MERGED_BATCHES:
+            self.state.merge(earlier)
         version = f"{self.versions}/{batch_id}-{uuid.uuid4().hex}"
-        write_scores_table(scored, version)
+        write_scores_table(self.state.scores(sorted(self.state.deliveries())), version)
         self.spark.createDataFrame(
             [(batch_id, version)], "batch_id bigint, version string"
         ).write.mode("append").parquet(self.log)
@@ -249,7 +252,7 @@ class ScoresRefresher:
 
 
 def stream_scores_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = _state_dir(spark, "scores_refresh", tables_dir)
+    root = _state_dir(spark, "score_state", tables_dir)
     refresher = ScoresRefresher(spark, root)
     _run(tagged_stream(spark, tables_dir), "append", refresher, f"{root}/checkpoint")
     return refresher.latest()
