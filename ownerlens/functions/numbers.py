@@ -86,11 +86,12 @@ def exact(v: Column | str, value_range: Column | None = None) -> Column:
 def total_of_ranges(parts: Column) -> Column:
     """The sum as a double from (range, part) structs, added from the largest range down.
 
-    A sum that no double can hold is given as the largest one of its sign.
+    A sum that no double can hold is given as the largest one of its sign.  Null stays null.
     """
     total = F.aggregate(
         F.sort_array(parts, asc=False),
         F.lit(0.0),
         lambda sofar, p: sofar + F.coalesce(p["part"].cast("double"), F.lit(0.0)) * _unit(p["range"]),
     )
-    return F.greatest(F.least(total, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+    largest = F.lit(sys.float_info.max)
+    return F.when(F.abs(total) <= largest, total).otherwise(F.signum(total) * largest)

@@ -76,6 +76,8 @@ def test_reports_sum_large_values(spark):
     assert kinds["Open Market Sale"].total_value == pytest.approx(float(sale), rel=1e-15)
     assert kinds["Gift"].total_value == 1.7976931348623157e308
     joint = {r.accession_number: r for r in reports.joint_filing_report(submission, owners, trans).collect()}
+    untraded = reports.joint_filing_report(submission, owners, trans.where("accession_number = 'A2'")).collect()
+    assert {(r.filing_value, r.credited_value) for r in untraded} == {(0.0, 0.0)}
     one = float(sum(Fraction(float(s)) for f, _, s in TRANS if f == "A1"))
     assert joint["A1"].filing_value == pytest.approx(one, rel=1e-15)
     assert joint["A1"].credited_value == pytest.approx(3 * one, rel=1e-15)
