@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("submission", "reporting_owner", "nonderiv_trans", "filing_archives")
+TABLES = ("submission", "reporting_owner", "nonderiv_trans", "filing_archives", "documents", "pages")
 
 
 def duckdb_frame(tables_dir: str, statement: str) -> pd.DataFrame:
