@@ -19,7 +19,8 @@ overwritten: rows are neither lost nor counted twice.
 * ``stream_scores_refresh`` - adds new rows of all three tables to stored counts
   and sums per filing and, in the same batch, scores the whole population seen
   so far from those, publishing each complete scores version by appending it to a
-  publication log.  No raw row is read twice.
+  publication log.  No raw row is read twice.  As every refresh ranks the whole
+  population, a batch takes all files that have arrived, however many are waiting.
 """
 
 from __future__ import annotations
@@ -52,12 +53,12 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
-def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int = 16) -> DataFrame:
-    return (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(stream_path(tables_dir, name))
-    )
+def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = 16) -> DataFrame:
+    """Rows of a table as its files arrive, ``max_files`` at a time or, if None, all that are there."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(stream_path(tables_dir, name))
 
 
 def utc_date(ts: Column) -> Column:
@@ -206,7 +207,7 @@ def tagged_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = _union_columns()
     out = None
     for t in FILING_TABLES:
-        s = read_stream(spark, tables_dir, t)
+        s = read_stream(spark, tables_dir, t, max_files=None)
         present = set(s.columns)
         s = s.select(
             F.lit(t).alias("table_name"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+
+from ownerlens.sources.tables import read_table
 from ownerlens.streaming import filings
 
 
@@ -30,3 +33,14 @@ def test_value_stream_and_score_refresh_survive_a_rerun(spark, sf_small):
     expected = duckdb_frame(sf_small, SCORE_FILINGS_SQL)
     assert mismatches(filings.stream_scores_refresh(spark, sf_small), expected) == []
     assert mismatches(filings.stream_scores_refresh(spark, sf_small), expected) == []
+
+
+def test_waiting_files_are_scored_once(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="ownerlens-waiting-")
+    for table in filings.FILING_TABLES:
+        read_table(spark, sf_small, table).repartition(20).write.parquet(f"{folder}/{table}.parquet")
+    refreshed = filings.stream_scores_refresh(spark, folder)
+    published = spark.read.parquet(f"{filings._state_dir(spark, 'score_state', folder)}/published")
+    assert published.count() == 1
+    scored = filings.stream_scores_refresh(spark, sf_small)
+    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, scored.collect()))
