@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownerlens import workspace
@@ -48,7 +48,10 @@ def _table_rows(tables: FilingTables) -> DataFrame:
 
 
 class Reconciliation:
-    """Both sides' rows with how often they occur and whether the other side has an equal one."""
+    """Both sides' rows with how often they occur and whether the other side has an equal one.
+
+    Rows move once, to where their equals are; there they are counted and matched.  Only unmatched rows keep their fields.
+    """
 
     def __init__(self, store: ArchiveStore, tables: FilingTables):
         self.spark = store.spark
@@ -58,19 +61,14 @@ class Reconciliation:
         rows = _table_rows(tables).join(self.archives.select("quarter").distinct(), "quarter", "left_semi")
         for table in COMPARED:
             rows = rows.unionByName(_compared(landing.where(F.col("table_name") == table), table))
-        # Equal rows of a source are one from here on, which also reduces them before the shuffle.
-        counted = materialize(rows.groupBy("quarter", "source", "member", "fields").agg(F.count(F.lit(1)).alias("rows")), "compared-rows")
-        of_tables = F.col("source") == TABLES_SOURCE
         row = ["quarter", "member", "fields"]
-        sides = counted.groupBy(*row).agg(
-            F.bool_or(of_tables).alias("in_tables"), F.bool_or(~of_tables).alias("in_archives")
-        )
+        # Within an array, nulls are equal.
+        counted = rows.repartition(*row).groupBy(*row, "source").agg(F.count(F.lit(1)).alias("rows"))
+        of_tables = F.col("source") == TABLES_SOURCE
+        has = lambda side: F.bool_or(side).over(Window.partitionBy(*row))
+        matched = counted.withColumn("matched", has(of_tables) & has(~of_tables))
         self.rows = materialize(
-            # Within an array, nulls are equal.
-            counted.join(sides, row).select(
-                *counted.columns,
-                F.when(of_tables, F.col("in_archives")).otherwise(F.col("in_tables")).alias("matched"),
-            ),
+            matched.select("quarter", "source", "member", F.when(~F.col("matched"), F.col("fields")).alias("fields"), "rows", "matched"),
             "matched-rows",
         )
 
