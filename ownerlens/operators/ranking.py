@@ -19,9 +19,9 @@ Instead, per measure, in one plan with no driver round-trip:
 4. Running counts within each bucket, computed in parallel per bucket, give
    ``L`` for each distinct value.
 5. The value -> percentile lookup joins back on the value.  Its size grows
-   with the number of distinct values, so no broadcast is forced: adaptive
-   execution broadcasts it when its measured size allows, and otherwise
-   shuffles and splits a hot value (such as zero) if it is skewed.
+   with the number of distinct values, so no broadcast is forced.  Values that
+   many rows share (such as zero) are few: their percentiles are broadcast, and
+   their rows are dealt to all tasks, so that no task gets a value's rows alone.
 
 Buckets only affect balance, never the result.  With ``by`` columns, every
 group is ranked as its own population.
@@ -40,6 +40,10 @@ BUCKETS_PER_DOUBLING = 256
 _SCALE = BUCKETS_PER_DOUBLING / math.log(2.0)
 # |log1p(v)| of any finite double is below 710.
 _LOG_CLAMP = 710.0
+# A value is common if more than one row in so many has it; there are fewer such values than that.
+COMMON_SHARE = 1000
+# Groups into which the rows of common values are dealt.
+_DEALT = 4096
 
 
 def bucket_sql(value: str) -> str:
@@ -75,14 +79,19 @@ def ranking_sql(
     measures: tuple[tuple[str, str], ...],
     by: tuple[str, ...],
     small_domain: tuple[str, ...],
+    dealt_by: list[str],
 ) -> str:
-    """One statement adding a percentile column per measure to ``{rollup}``."""
+    """One statement adding a percentile column per measure to ``{rollup}``.
+
+    Rows of common values are dealt to tasks by what they hold in the columns ``dealt_by``.
+    """
     part = ", ".join(_q(b) for b in by)
     part_by = f"PARTITION BY {part} " if by else ""
     by_cols = "".join(f"{_q(b)}, " for b in by)
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    ctes = ["base AS (SELECT * FROM {rollup})"]
-    joins, outs = [], []
+    row = ", ".join(_q(c) for c in dealt_by)
+    ctes = [f"base AS (SELECT *, pmod(xxhash64({row}), {_DEALT}L) AS __dealt FROM {{rollup}})"]
+    source, joins, outs = "base", [], []
     for i, (out, m) in enumerate(measures):
         counts = (
             f"c{i} AS (SELECT {by_cols}{_q(m)} AS v, count(1) AS t, {bucket_sql(_q(m))} AS b "
@@ -107,14 +116,14 @@ def ranking_sql(
             ctes.append(
                 f"o{i} AS (SELECT {by_cols}b, "
                 f"coalesce(sum(bt) OVER ({part_by}ORDER BY b {before}), 0) AS off, "
-                f"sum(bt) OVER ({part_by.strip()}) AS n "
+                f"sum(bt) OVER ({part_by.strip()}) AS n, sum(bt) OVER () AS total "
                 f"FROM (SELECT {by_cols}b, sum(t) AS bt FROM c{i} GROUP BY {by_cols}b))"
             )
             on = " AND ".join([f"c.{_q(b)} = o.{_q(b)}" for b in by] + ["c.b = o.b"])
             cpart = ", ".join([f"c.{_q(b)}" for b in by] + ["c.b"])
             cby = "".join(f"c.{_q(b)}, " for b in by)
             ctes.append(
-                f"l{i} AS (SELECT /*+ BROADCAST(o) */ {cby}c.v, "
+                f"l{i} AS (SELECT /*+ BROADCAST(o) */ {cby}c.v, c.b, c.t * {COMMON_SHARE} > o.total AS common, "
                 + _pct_sql(
                     f"(o.off + coalesce(sum(c.t) OVER (PARTITION BY {cpart} ORDER BY c.v {before}), 0))",
                     "c.t",
@@ -122,15 +131,30 @@ def ranking_sql(
                 )
                 + f" AS p FROM c{i} c JOIN o{i} o ON {on})"
             )
-            hint = ""
+            same = " AND ".join(f"r.{_q(c)} = {{0}}.{v}" for c, v in [(m, "v"), *[(b, _q(b)) for b in by]])
+            ctes.append(f"k{i} AS (SELECT {by_cols}v, p FROM l{i} WHERE common)")
+            # Rows of a rare value go where its bucket and value do, the others anywhere.
+            ctes.append(
+                f"d{i} AS (SELECT /*+ BROADCAST(k{i}) */ r.*, k{i}.p AS __common, "
+                f"CASE WHEN k{i}.p IS NULL THEN {bucket_sql(f'r.{_q(m)}')} ELSE r.__dealt END AS __place "
+                f"FROM {source} r LEFT JOIN k{i} ON {same.format(f'k{i}')})"
+            )
+            ctes.append(
+                f"r{i} AS (SELECT r.* EXCEPT (__common, __place), coalesce(r.__common, l{i}.p) AS __p{i} "
+                f"FROM d{i} r LEFT JOIN l{i} ON {same.format(f'l{i}')} AND r.__place = l{i}.b "
+                f"WHERE coalesce(r.__common, l{i}.p) IS NOT NULL)"
+            )
+            source = f"r{i}"
+            outs.append(f"r.__p{i} AS {_q(out)}")
+            continue
         cond = " AND ".join([f"r.{_q(m)} = l{i}.v"] + [f"r.{_q(b)} = l{i}.{_q(b)}" for b in by])
         joins.append((hint, f"JOIN l{i} ON {cond}"))
         outs.append(f"l{i}.p AS {_q(out)}")
-    hints = " ".join(h for h, _ in joins if h)
+    hints = " ".join(h for h, _ in joins)
     select = ", ".join([f"r.{_q(c)}" for c in columns] + outs)
     return (
         "WITH " + ",\n".join(ctes)
-        + f"\nSELECT {hints} {select} FROM base r "
+        + f"\nSELECT {hints} {select} FROM {source} r "
         + " ".join(j for _, j in joins)
     )
 
@@ -150,7 +174,9 @@ def percentile_ranks(
     take the bucketed route described above.  The plan is written as one SQL
     statement over ``df``, which Spark analyses once.
     """
-    query = ranking_sql(df.columns, tuple(measures), tuple(by), tuple(small_domain))
+    # Maps and variants have no hash.
+    dealt_by = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    query = ranking_sql(df.columns, tuple(measures), tuple(by), tuple(small_domain), dealt_by)
     return df.sparkSession.sql(query, rollup=df)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,3 +152,22 @@ def test_filtering_leaves_scores_unchanged(small_tables):
     for r in screening.default_screen(scored).collect():
         assert full[tuple(r[k] for k in KEYS)] == r.capacity_signal_score
         assert not math.isnan(r.capacity_signal_score)
+
+
+def test_rows_of_a_common_value_are_spread(spark):
+    """Nine rows in ten share a value, and none of the tables joined by size is small enough to broadcast."""
+    values = [0.0] * 9_000 + [float(i) for i in range(1, 1_001)]
+    # Values are sorted, and only the first is repeated.
+    expected = [(i, 45.005 if i < 9_000 else (i + 1) / 100) for i in range(10_000)]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = percentile_ranks(df, (("pct", "v"),), small_domain=()).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.id, round(r.pct, 9)) for r in found) == expected
+    assert max(Counter(r.task for r in found).values()) < 2_500
