@@ -20,8 +20,8 @@ Instead, per measure, in one plan with no driver round-trip:
    ``L`` for each distinct value.
 5. The value -> percentile lookup joins back on the value.  Its size grows
    with the number of distinct values, so no broadcast is forced.  Values that
-   many rows share (such as zero) are few: their percentiles are broadcast, and
-   their rows are dealt to all tasks, so that no task gets a value's rows alone.
+   very many rows share (such as zero) are few: their rows are dealt to all tasks,
+   each with a copy of the lookup's row, so that no task gets a value's rows alone.
 
 Buckets only affect balance, never the result.  With ``by`` columns, every
 group is ranked as its own population.
@@ -40,10 +40,10 @@ BUCKETS_PER_DOUBLING = 256
 _SCALE = BUCKETS_PER_DOUBLING / math.log(2.0)
 # |log1p(v)| of any finite double is below 710.
 _LOG_CLAMP = 710.0
-# A value is common if more than one row in so many has it; there are fewer such values than that.
-COMMON_SHARE = 1000
-# Groups into which the rows of common values are dealt.
-_DEALT = 4096
+# A value with more rows than this is common.
+COMMON_ROWS = 100_000
+# Groups into which the rows of a common value are dealt.
+DEALT = 256
 
 
 def bucket_sql(value: str) -> str:
@@ -90,7 +90,7 @@ def ranking_sql(
     by_cols = "".join(f"{_q(b)}, " for b in by)
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     row = ", ".join(_q(c) for c in dealt_by)
-    ctes = [f"base AS (SELECT *, pmod(xxhash64({row}), {_DEALT}L) AS __dealt FROM {{rollup}})"]
+    ctes = [f"base AS (SELECT *, pmod(xxhash64({row}), {DEALT}) AS __dealt FROM {{rollup}})"]
     source, joins, outs = "base", [], []
     for i, (out, m) in enumerate(measures):
         counts = (
@@ -116,14 +116,14 @@ def ranking_sql(
             ctes.append(
                 f"o{i} AS (SELECT {by_cols}b, "
                 f"coalesce(sum(bt) OVER ({part_by}ORDER BY b {before}), 0) AS off, "
-                f"sum(bt) OVER ({part_by.strip()}) AS n, sum(bt) OVER () AS total "
+                f"sum(bt) OVER ({part_by.strip()}) AS n "
                 f"FROM (SELECT {by_cols}b, sum(t) AS bt FROM c{i} GROUP BY {by_cols}b))"
             )
             on = " AND ".join([f"c.{_q(b)} = o.{_q(b)}" for b in by] + ["c.b = o.b"])
             cpart = ", ".join([f"c.{_q(b)}" for b in by] + ["c.b"])
             cby = "".join(f"c.{_q(b)}, " for b in by)
             ctes.append(
-                f"l{i} AS (SELECT /*+ BROADCAST(o) */ {cby}c.v, c.b, c.t * {COMMON_SHARE} > o.total AS common, "
+                f"l{i} AS (SELECT /*+ BROADCAST(o) */ {cby}c.v, c.t, "
                 + _pct_sql(
                     f"(o.off + coalesce(sum(c.t) OVER (PARTITION BY {cpart} ORDER BY c.v {before}), 0))",
                     "c.t",
@@ -132,17 +132,18 @@ def ranking_sql(
                 + f" AS p FROM c{i} c JOIN o{i} o ON {on})"
             )
             same = " AND ".join(f"r.{_q(c)} = {{0}}.{v}" for c, v in [(m, "v"), *[(b, _q(b)) for b in by]])
-            ctes.append(f"k{i} AS (SELECT {by_cols}v, p FROM l{i} WHERE common)")
-            # Rows of a rare value go where its bucket and value do, the others anywhere.
+            ctes.append(f"k{i} AS (SELECT {by_cols}v FROM c{i} WHERE t > {COMMON_ROWS})")
             ctes.append(
-                f"d{i} AS (SELECT /*+ BROADCAST(k{i}) */ r.*, k{i}.p AS __common, "
-                f"CASE WHEN k{i}.p IS NULL THEN {bucket_sql(f'r.{_q(m)}')} ELSE r.__dealt END AS __place "
+                f"d{i} AS (SELECT /*+ BROADCAST(k{i}) */ r.*, CASE WHEN k{i}.v IS NULL THEN 0L ELSE r.__dealt END AS __place "
                 f"FROM {source} r LEFT JOIN k{i} ON {same.format(f'k{i}')})"
             )
             ctes.append(
-                f"r{i} AS (SELECT r.* EXCEPT (__common, __place), coalesce(r.__common, l{i}.p) AS __p{i} "
-                f"FROM d{i} r LEFT JOIN l{i} ON {same.format(f'l{i}')} AND r.__place = l{i}.b "
-                f"WHERE coalesce(r.__common, l{i}.p) IS NOT NULL)"
+                f"p{i} AS (SELECT {by_cols}v, p, "
+                f"explode(sequence(0L, CASE WHEN t > {COMMON_ROWS} THEN {DEALT - 1}L ELSE 0L END)) AS place FROM l{i})"
+            )
+            ctes.append(
+                f"r{i} AS (SELECT r.* EXCEPT (__place), p{i}.p AS __p{i} "
+                f"FROM d{i} r JOIN p{i} ON {same.format(f'p{i}')} AND r.__place = p{i}.place)"
             )
             source = f"r{i}"
             outs.append(f"r.__p{i} AS {_q(out)}")

@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ownerlens.operators import joins
+from ownerlens.operators import joins, ranking
 from ownerlens.operators.ranking import approx_percentile_ranks, percentile_ranks
 from ownerlens.operators.rollup import owner_company_rollup, rollup_joined_rows
 from ownerlens.operators.scoring import rank_records, score_owner_companies
@@ -154,8 +154,9 @@ def test_filtering_leaves_scores_unchanged(small_tables):
         assert not math.isnan(r.capacity_signal_score)
 
 
-def test_rows_of_a_common_value_are_spread(spark):
+def test_rows_of_a_common_value_are_spread(spark, monkeypatch):
     """Nine rows in ten share a value, and none of the tables joined by size is small enough to broadcast."""
+    monkeypatch.setattr(ranking, "COMMON_ROWS", 1_000, raising=False)
     values = [0.0] * 9_000 + [float(i) for i in range(1, 1_001)]
     # Values are sorted, and only the first is repeated.
     expected = [(i, 45.005 if i < 9_000 else (i + 1) / 100) for i in range(10_000)]
